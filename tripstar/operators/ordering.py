@@ -38,7 +38,7 @@ def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumn(_TAG, F.monotonically_increasing_id())
     )
-    return tagged.checkpoint(eager=True).withColumn(_PART, F.col(_TAG) >> _LOCAL_BITS)
+    return tagged.checkpoint(eager=True).withColumn(_PART, F.shiftright(F.col(_TAG), _LOCAL_BITS))
 
 
 def _local_index(tag: Column) -> Column:

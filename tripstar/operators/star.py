@@ -49,10 +49,30 @@ class Dimension:
     rows: int
 
 
-def _first_seen(trips: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    members = trips.groupBy(*keys).agg(F.min(order_col).alias("_first"))
-    ensure_checkpoint_dir(trips.sparkSession)
-    return members.checkpoint(eager=True)
+def first_seen_members(
+    trips: DataFrame, keys: Sequence[str], order_col: str = ORDER_COL
+) -> DataFrame:
+    """Distinct members with the smallest ``order_col`` of their trips (``_first``).
+
+    A partial aggregate per task, then a final one: the trips are never sorted
+    and a hot member costs one row per task.
+    """
+    return trips.groupBy(*keys).agg(F.min(order_col).alias("_first"))
+
+
+def number_members(members: DataFrame, keys: Sequence[str], id_col: str, base: int = 0) -> Dimension:
+    """Key members (``keys`` plus ``_first``) in first-seen order, ties by value, NULL first.
+
+    The member table is written once with ``checkpoint()`` so its count and
+    numbering read the same rows; its counted size picks the numbering plan.
+    """
+    keys = tuple(keys)
+    ensure_checkpoint_dir(members.sparkSession)
+    members = members.checkpoint(eager=True)
+    rows = members.count()
+    order = [F.col("_first").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
+    numbered = number_rows(members, order, id_col, base, rows)
+    return Dimension(numbered.select(id_col, *keys), id_col, keys, rows)
 
 
 def dense_dimension(
@@ -63,12 +83,7 @@ def dense_dimension(
     order_col: str = ORDER_COL,
 ) -> Dimension:
     """Distinct members keyed ``base, base+1, ...`` in first-seen order."""
-    keys = tuple(keys)
-    members = _first_seen(trips, keys, order_col)
-    rows = members.count()
-    order = [F.col("_first").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
-    numbered = number_rows(members, order, id_col, base, rows)
-    return Dimension(numbered.select(id_col, *keys), id_col, keys, rows)
+    return number_members(first_seen_members(trips, keys, order_col), keys, id_col, base)
 
 
 def sparse_dimension(
@@ -88,7 +103,8 @@ def sparse_dimension(
     if order_cols is None:
         order_cols = [ORDER_COL] + [c for c in trips.columns if c != ORDER_COL]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    positioned = with_global_position(trips.select(*order_cols, *[k for k in keys if k not in order_cols]), order, "_position")
+    needed = [*order_cols, *[k for k in keys if k not in order_cols]]
+    positioned = with_global_position(trips.select(*needed), order, "_position")
     members = positioned.groupBy(*keys).agg(F.min("_position").alias("_position"))
     ensure_checkpoint_dir(trips.sparkSession)
     members = members.checkpoint(eager=True)
