@@ -72,3 +72,22 @@ def to_wallclock(text: Column) -> Column:
         (hour12 >= 1) & (hour12 <= 12), F.timestamp_add("HOUR", shift, us_iso)
     )
     return F.when(t.rlike(ISO_TIME), iso_ts).when(t.rlike(US_TIME), us_ts)
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wallclock_as_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ as the TIMESTAMP instant with the same digits in UTC.
+
+    Event-time watermarks need TIMESTAMP values; mapping through UTC keeps
+    hour windows aligned to wall-clock hours whatever the session time zone.
+    """
+    micros = ((ts - _epoch_ntz()).cast("decimal(24,6)") * F.lit(1_000_000)).cast("long")
+    return F.timestamp_micros(micros)
+
+
+def instant_as_wallclock(ts: Column) -> Column:
+    """Inverse of :func:`wallclock_as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
