@@ -30,3 +30,33 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:10], ids=[j.__name__ for j, _ in CASES[:10]])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_pickup_strict_gate_matches_reference(spark, sf001):
+    assert_same(c.pickup_strict_gate(spark, sf001), c.PICKUP_STRICT_GATE_SQL, sf001)
+
+
+def test_strict_clean_fails_before_writing(spark, sf001, scratch):
+    import os
+
+    with pytest.raises(c.StrictParseFailed):
+        c.strict_clean_trips(spark, sf001, scratch + "/clean")
+    assert not os.path.exists(scratch + "/clean")
+
+
+def test_csv_scan_columns_fails_without_coordinates(spark, sf001):
+    with pytest.raises(ValueError, match="pickup_latitude"):
+        c.csv_scan_columns(spark, sf001, table="trip_records")
+    assert_same(c.csv_scan_columns(spark, sf001), c.CSV_SCAN_COLUMNS_SQL, sf001)
+
+
+def test_ingest_gate_stops_small_input(spark, sf001, scratch):
+    from tripstar.sources.landing import GateFailed, land_and_count, require_min_lines
+    from tripstar.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "trip_records").limit(999)
+    landed, counts = land_and_count(raw)
+    landed.unpersist()
+    with pytest.raises(GateFailed):
+        require_min_lines(counts.lines_landed)
+    require_min_lines(1000)

@@ -16,6 +16,7 @@ from tripstar.operators import rules
 from tripstar.plans import trips as tp
 from tripstar.session import job_dir
 from tripstar.sinks.tables import write_table
+from tripstar.sources.csv import select_columns, write_csv_stage
 from tripstar.sources.landing import land_and_count, require_min_lines
 from tripstar.sources.tables import read_table
 
@@ -123,22 +124,36 @@ def pickup_strict_check(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def pickup_strict_gate(spark: SparkSession, data_dir: str, fail: bool = True) -> DataFrame:
-    """Strict pickup parsing: fail the run before any write when a cleaned line's pickup is unreadable.
+def pickup_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict-parse report: cleaned lines examined and those with unreadable pickup text.
 
     Only lines that passed the earlier rules are checked, so junk pickup text
-    on a zero-fare line is no offence.  With ``fail=False`` the counts are
-    returned without raising.
+    on a zero-fare line is no offence.  :func:`strict_clean_trips` stops the
+    run on this report.
+    """
+    return pickup_strict_check(tp.cleaned_lines(tp.landed_table(spark, data_dir, tp.CURRENT)))
+
+
+PICKUP_STRICT_GATE_SQL = tp.CURRENT_TRIPS_CTE_SQL + """
+SELECT COUNT(*) AS checked_rows, COUNT(*) FILTER (WHERE pickup_ts IS NULL) AS offenders
+FROM assessed WHERE step >= 5
+"""
+
+
+def strict_clean_trips(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Clean with strict pickup parsing: fail before any write when a cleaned pickup is unreadable.
+
+    Otherwise the cleaned lines are written to ``target`` as a CSV stage
+    (replacing it) and returned as written.
     """
     cleaned = tp.cleaned_lines(tp.landed_table(spark, data_dir, tp.CURRENT))
-    result = pickup_strict_check(cleaned)
-    if fail:
-        row = result.first()
-        if row["offenders"] > 0:
-            raise StrictParseFailed(
-                f"{row['offenders']} of {row['checked_rows']} cleaned lines have unreadable pickup text"
-            )
-    return result
+    row = pickup_strict_check(cleaned).first()
+    if row["offenders"] > 0:
+        raise StrictParseFailed(
+            f"{row['offenders']} of {row['checked_rows']} cleaned lines have unreadable pickup text"
+        )
+    write_csv_stage(cleaned, target)
+    return cleaned
 
 
 def _funnel_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -338,3 +353,26 @@ SOURCE_LIMIT_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM trip_records WHERE overflow IS NULL)
 ORDER BY ALL NULLS FIRST LIMIT 5000
 """
+
+
+OLDER_CLEANING_COLUMNS = (
+    "fare_amount",
+    "trip_distance",
+    "tpep_pickup_datetime",
+    "pickup_latitude",
+    "pickup_longitude",
+)
+
+
+def csv_scan_columns(spark: SparkSession, data_dir: str, table: str = tp.LEGACY) -> DataFrame:
+    """Only the five columns the older cleaning step reads, all rows; fails when one is absent.
+
+    The projection is pruned into the scan, so the other columns are never read.
+    """
+    return select_columns(read_table(spark, data_dir, table), OLDER_CLEANING_COLUMNS)
+
+
+CSV_SCAN_COLUMNS_SQL = """
+SELECT fare_amount, trip_distance, tpep_pickup_datetime, pickup_latitude, pickup_longitude
+FROM legacy_trip_records
+"""
