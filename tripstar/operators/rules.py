@@ -131,6 +131,27 @@ class RulePlan:
         return "skipped" if rule == "trip_box" and not self.trip_box else "applied"
 
 
+def with_parsed_values(lines: DataFrame, times: bool = True) -> DataFrame:
+    """Add ``_fare`` and ``_distance`` (number rule) and, with ``times``, ``_pickup_ts``
+    and ``_dropoff_ts`` (time rule), computed once per line.
+
+    The values come out of a one-element generator (``inline``) rather than a
+    plain projection: Catalyst rewrites a filter on projected columns into
+    copies of their defining expressions, which would run the text parsing
+    once per rule that reads a value; a generator's output is computed once.
+    """
+    parsed = [
+        to_number(F.col("fare_amount")).alias(FARE),
+        to_number(F.col("trip_distance")).alias(DISTANCE),
+    ]
+    if times:
+        parsed += [
+            to_wallclock(F.col("tpep_pickup_datetime")).alias(PICKUP_TS),
+            to_wallclock(F.col("tpep_dropoff_datetime")).alias(DROPOFF_TS),
+        ]
+    return lines.select("*", F.inline(F.array(F.struct(*parsed))))
+
+
 def assess_lines(landed: DataFrame, trip_box: bool | None = None) -> DataFrame:
     """Landed lines with parsed values, trip features and their first failed rule.
 
@@ -140,15 +161,7 @@ def assess_lines(landed: DataFrame, trip_box: bool | None = None) -> DataFrame:
     evaluated only for lines that passed the ones before it.
     """
     plan = RulePlan.for_frame(landed, trip_box)
-    df = landed.withColumns(
-        {
-            FARE: to_number(F.col("fare_amount")),
-            DISTANCE: to_number(F.col("trip_distance")),
-            PICKUP_TS: to_wallclock(F.col("tpep_pickup_datetime")),
-            DROPOFF_TS: to_wallclock(F.col("tpep_dropoff_datetime")),
-        }
-    )
-    df = with_trip_features(df, PICKUP_TS, DROPOFF_TS, FARE, DISTANCE)
+    df = with_trip_features(with_parsed_values(landed), PICKUP_TS, DROPOFF_TS, FARE, DISTANCE)
     tests = [
         (1, fare_ok(F.col(FARE))),
         (2, distance_ok(F.col(DISTANCE))),
@@ -168,11 +181,10 @@ def assess_lines(landed: DataFrame, trip_box: bool | None = None) -> DataFrame:
     return df.withColumn(STEP, step)
 
 
-def clean_condition(df: DataFrame, trip_box: bool | None = None) -> Column:
-    """Rules 1-4 as one condition over raw landed columns (the cleaning stage)."""
-    plan = RulePlan.for_frame(df, trip_box)
-    fare = to_number(F.col("fare_amount"))
-    distance = to_number(F.col("trip_distance"))
+def clean_condition(parsed: DataFrame, trip_box: bool | None = None) -> Column:
+    """Rules 1-4 as one condition over lines with ``_fare`` and ``_distance``."""
+    plan = RulePlan.for_frame(parsed, trip_box)
+    fare, distance = F.col(FARE), F.col(DISTANCE)
     parts = [fare_ok(fare), distance_ok(distance)]
     if plan.trip_box:
         parts.append(trip_box_ok(*(F.col(c) for c in COORDINATE_COLUMNS)))

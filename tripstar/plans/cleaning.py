@@ -278,16 +278,15 @@ WHERE pickup_latitude BETWEEN 40.4 AND 41.0 AND pickup_longitude BETWEEN -74.3 A
 
 def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare, distance, pickup box and required values as one combined condition."""
-    landed = tp.landed_table(spark, data_dir, tp.LEGACY)
-    fare = to_number(F.col("fare_amount"))
-    distance = to_number(F.col("trip_distance"))
+    parsed = rules.with_parsed_values(tp.landed_table(spark, data_dir, tp.LEGACY), times=False)
+    fare, distance = F.col(rules.FARE), F.col(rules.DISTANCE)
     condition = (
         rules.fare_ok(fare)
         & rules.distance_ok(distance)
         & rules.pickup_box_ok(F.col("pickup_latitude"), F.col("pickup_longitude"))
         & rules.required_ok(fare, distance, F.col("tpep_pickup_datetime"))
     )
-    return landed.where(condition).select(
+    return parsed.where(condition).select(
         "record_id",
         fare.alias("fare_amount"),
         distance.alias("trip_distance"),

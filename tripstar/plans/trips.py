@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.features import FEATURE_COLUMNS
-from tripstar.functions.values import to_number
 from tripstar.operators import rules
 from tripstar.sources.landing import land_lines
 from tripstar.sources.tables import read_table
@@ -52,11 +51,11 @@ def cleaned_lines(landed: DataFrame, trip_box: bool | None = None) -> DataFrame:
 
     Fare and distance become numbers; every other listed column is unchanged.
     """
-    fare = to_number(F.col("fare_amount"))
-    distance = to_number(F.col("trip_distance"))
-    kept = landed.where(rules.clean_condition(landed, trip_box))
-    return kept.withColumns({"fare_amount": fare, "trip_distance": distance}).select(
-        *_present(landed, TRIP_COLUMNS)
+    parsed = rules.with_parsed_values(landed, times=False)
+    kept = parsed.where(rules.clean_condition(parsed, trip_box))
+    numbers = {"fare_amount": F.col(rules.FARE), "trip_distance": F.col(rules.DISTANCE)}
+    return kept.select(
+        *(numbers[c].alias(c) if c in numbers else F.col(c) for c in _present(landed, TRIP_COLUMNS))
     )
 
 
