@@ -64,21 +64,28 @@ def exact_quantiles(
     probabilities: Sequence[float],
     group_cols: Sequence[str] = (),
     value_col: str = "value",
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
-    Returns ``group_cols`` plus ``n`` and one column ``q_<i>`` per probability
-    (in the given order).  Groups with no non-NULL value are absent.
+    Returns ``group_cols``, ``n`` (non-NULL values), one column ``q_<i>`` per
+    probability (in the given order) and any ``extra_aggs``, which are
+    computed per group over the same rows (NULL values included), so callers
+    get their other statistics from this one pass.  Quantiles are NULL for a
+    group without values.
     """
     # An ungrouped request is one group under a constant key.
     groups = list(group_cols) or ["_g"]
-    keys = [F.col(g) for g in group_cols] or [F.lit(0).alias("_g")]
-    vals = values.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()]
+    vals = values if group_cols else values.withColumn("_g", F.lit(0))
+    # Callers pass only the columns they need: they are carried through the sort.
+    vals = vals.withColumn("_v", F.col(value_col))
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc_nulls_first()]
     positioned = with_global_position(vals, order, "_pos")
 
     stats = positioned.groupBy(*groups).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n")
+        F.min(F.when(F.col("_v").isNotNull(), F.col("_pos"))).alias("_start"),
+        F.count("_v").alias("n"),
+        *extra_aggs,
     )
     ends = []
     for i, q in enumerate(probabilities):
@@ -93,56 +100,55 @@ def exact_quantiles(
                     (pos - lo).alias("_frac"),
                 )
             )
-    wanted = stats.select(*groups, "n", F.explode(F.array(*ends)).alias("_w")).select(
-        *groups, "n", "_w.*"
+    wanted = (
+        stats.where(F.col("n") > 0)
+        .select(*groups, F.explode(F.array(*ends)).alias("_w"))
+        .select(*groups, "_w.*")
     )
     # Two rows per group and probability; broadcast when that is small.
     n_wanted = stats.count() * len(ends)
     side = F.broadcast(wanted) if n_wanted <= SMALL_TABLE_ROWS else wanted
     picked = positioned.select("_pos", "_v").join(side, "_pos")
     per_q = (
-        picked.groupBy(*groups, "n", "_qi", "_frac")
+        picked.groupBy(*groups, "_qi", "_frac")
         .agg(
             F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_vlo"),
             F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_vhi"),
         )
         .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
     )
-    wide = per_q.groupBy(*groups, "n").pivot("_qi", list(range(len(probabilities)))).agg(
-        F.first("_q")
-    )
-    return wide.select(
-        *group_cols, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))]
+    wide = per_q.groupBy(*groups).pivot("_qi", list(range(len(probabilities)))).agg(F.first("_q"))
+    extra_names = [c for c in stats.columns if c not in (*groups, "_start", "n")]
+    return stats.join(wide, groups, "left").select(
+        *group_cols,
+        "n",
+        *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))],
+        *extra_names,
     )
 
 
 def feature_describe(trips: DataFrame, features: Sequence[str] = DESCRIBE_FEATURES) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per feature."""
-    aggs = []
-    for f in features:
-        v = F.col(f).cast("double")
-        aggs += [
-            F.count(v).alias(f"{f}__count"),
-            F.avg(v).alias(f"{f}__mean"),
-            F.stddev_samp(v).alias(f"{f}__std"),
-            F.min(v).alias(f"{f}__min"),
-            F.max(v).alias(f"{f}__max"),
-        ]
-    wide = trips.agg(*aggs)
-    moments = wide.select(
-        stack_rows(
-            features,
-            [[F.col(f"{f}__{s}") for s in ("count", "mean", "std", "min", "max")] for f in features],
-            ["feature", "count", "mean", "std", "min", "max"],
-        )
+    """Count, mean, sample deviation, min, exact quartiles and max per feature.
+
+    The features are stacked into (feature, value) rows and sorted once; the
+    moments come from the same pass as the quartiles.
+    """
+    described = exact_quantiles(
+        long_values(trips, features),
+        QUARTILES,
+        ["feature"],
+        extra_aggs=[
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        ],
     )
-    quartiles = exact_quantiles(long_values(trips, features), QUARTILES, ["feature"])
-    joined = moments.join(quartiles.drop("n"), "feature", "left")
-    return joined.select(
+    return described.select(
         "feature",
-        F.col("count").cast("long").alias("count"),
+        F.col("n").cast("long").alias("count"),
         "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
         F.col("q_0").alias("p25"),
         F.col("q_1").alias("p50"),

@@ -60,15 +60,24 @@ def first_seen_members(
     return trips.groupBy(*keys).agg(F.min(order_col).alias("_first"))
 
 
-def number_members(members: DataFrame, keys: Sequence[str], id_col: str, base: int = 0) -> Dimension:
+def number_members(
+    members: DataFrame,
+    keys: Sequence[str],
+    id_col: str,
+    base: int = 0,
+    materialize: bool = True,
+) -> Dimension:
     """Key members (``keys`` plus ``_first``) in first-seen order, ties by value, NULL first.
 
-    The member table is written once with ``checkpoint()`` so its count and
-    numbering read the same rows; its counted size picks the numbering plan.
+    With ``materialize`` the member table is written once with
+    ``checkpoint()`` so its count and numbering read the same rows; callers
+    whose members already come from a written table pass False.  The counted
+    size picks the numbering plan.
     """
     keys = tuple(keys)
-    ensure_checkpoint_dir(members.sparkSession)
-    members = members.checkpoint(eager=True)
+    if materialize:
+        ensure_checkpoint_dir(members.sparkSession)
+        members = members.checkpoint(eager=True)
     rows = members.count()
     order = [F.col("_first").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
     numbered = number_rows(members, order, id_col, base, rows)
@@ -160,6 +169,23 @@ class Star:
     fact: DataFrame
 
 
+def star_dimensions(trips: DataFrame, base: int = 0) -> tuple[Dimension, Dimension]:
+    """Time and payment dimensions from one aggregate over the trips.
+
+    Members of both dimensions come from a single ``min(record_id)`` aggregate
+    by (time keys, payment code), written once; its rows are at most the
+    product of the two dimensions' sizes.
+    """
+    both = first_seen_members(trips, (*TIME_KEYS, *PAYMENT_KEYS))
+    ensure_checkpoint_dir(trips.sparkSession)
+    both = both.checkpoint(eager=True)
+    dims = []
+    for keys, id_col in ((TIME_KEYS, "time_id"), (PAYMENT_KEYS, "payment_id")):
+        members = both.groupBy(*keys).agg(F.min("_first").alias("_first"))
+        dims.append(number_members(members, keys, id_col, base, materialize=False))
+    return dims[0], dims[1]
+
+
 def build_star(
     trips: DataFrame,
     base: int = 0,
@@ -174,8 +200,7 @@ def build_star(
     """
     spark = trips.sparkSession
     if "payment_type" in trips.columns:
-        dim_payment = dense_dimension(trips, PAYMENT_KEYS, "payment_id", base)
-        dim_time = dense_dimension(trips, TIME_KEYS, "time_id", base)
+        dim_time, dim_payment = star_dimensions(trips, base)
     elif unknown_payment:
         dim_payment = unknown_payment_dimension(spark)
         dim_time = dense_dimension(trips, TIME_KEYS, "time_id", 1)

@@ -81,16 +81,19 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, mean and exact median duration, and mean speed per weekday and hour."""
     kept = tp.feed_kept_trips(spark, data_dir)
     keys = ["pickup_day_of_week", "pickup_hour"]
-    means = kept.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
-        F.avg("speed_mph").alias("avg_speed_mph"),
+    profiled = profile.exact_quantiles(
+        kept.select(*keys, F.col("trip_duration_minutes").alias("value"), "speed_mph"),
+        [0.5],
+        keys,
+        extra_aggs=[
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("value").alias("avg_duration_minutes"),
+            F.avg("speed_mph").alias("avg_speed_mph"),
+        ],
     )
-    medians = profile.exact_quantiles(
-        kept.select(*keys, F.col("trip_duration_minutes").alias("value")), [0.5], keys
-    ).select(*keys, F.col("q_0").alias("median_duration_minutes"))
-    return means.join(medians, keys, "left").select(
-        *keys, "trips", "avg_duration_minutes", "median_duration_minutes", "avg_speed_mph"
+    return profiled.select(
+        *keys, "trips", "avg_duration_minutes",
+        F.col("q_0").alias("median_duration_minutes"), "avg_speed_mph",
     )
 
 
@@ -245,11 +248,13 @@ SELECT pickup_hour, zone_rank, pulocationid, trips FROM ranked WHERE zone_rank <
 def hourly_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th-percentile speed of kept trips per pickup hour."""
     kept = tp.feed_kept_trips(spark, data_dir)
-    trips = kept.groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
     q = profile.exact_quantiles(
-        kept.select("pickup_hour", F.col("speed_mph").alias("value")), [0.5, 0.9], ["pickup_hour"]
+        kept.select("pickup_hour", F.col("speed_mph").alias("value")),
+        [0.5, 0.9],
+        ["pickup_hour"],
+        extra_aggs=[F.count(F.lit(1)).alias("trips")],
     )
-    return trips.join(q, "pickup_hour", "left").select(
+    return q.select(
         "pickup_hour", "trips", F.col("q_0").alias("p50_speed_mph"), F.col("q_1").alias("p90_speed_mph")
     )
 

@@ -40,6 +40,7 @@ from tripstar.operators.star import (
     natural_fact,
     number_members,
     sparse_dimension,
+    star_dimensions,
     unknown_payment_dimension,
 )
 from tripstar.plans import trips as tp
@@ -158,8 +159,7 @@ def load_star(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Write dim_time, dim_payment and fact_trips (replacing them) and report counts read back."""
     target = target or f"{job_dir(spark, 'load_star')}/star"
     kept = tp.feed_kept_trips(spark, data_dir)
-    dt = dense_dimension(kept, TIME_KEYS, "time_id")
-    dp = dense_dimension(kept, PAYMENT_KEYS, "payment_id")
+    dt, dp = star_dimensions(kept)
     return _counts_frame(spark, write_star(kept, dt, dp, target))
 
 
@@ -274,9 +274,9 @@ def build_star_schema(
 
     summary = _summary_from_profile(kept_groups)
     time_members = kept_groups.groupBy(*TIME_KEYS).agg(F.min("_first").alias("_first"))
-    dt = number_members(time_members, TIME_KEYS, "time_id", base)
+    dt = number_members(time_members, TIME_KEYS, "time_id", base, materialize=False)
     pay_members = kept_groups.groupBy(*PAYMENT_KEYS).agg(F.min("_first").alias("_first"))
-    dp = number_members(pay_members, PAYMENT_KEYS, "payment_id", base)
+    dp = number_members(pay_members, PAYMENT_KEYS, "payment_id", base, materialize=False)
 
     counted = write_star(kept, dt, dp, target, how)
     counts_df = _counts_frame(spark, counted)
