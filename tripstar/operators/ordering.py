@@ -6,7 +6,7 @@ These helpers give the same answers for tables of any size:
 * :func:`with_global_position` numbers rows 0, 1, 2, ... in a total order.
   Rows are range-partitioned and sorted (hot keys are split across ranges by
   the sort order), tagged with their partition and position inside it, and
-  written once with ``checkpoint()`` so both passes below see the same
+  written once to the shared folder so both passes below see the same
   partitioning.  Per-partition row counts (one row per partition) give each
   partition's offset.
 * :func:`with_exclusive_running_max` is the same scan with ``max``.
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.session import ensure_checkpoint_dir
+from tripstar.session import materialize
 
 # Tables up to this many rows may be numbered in one task or broadcast.
 SMALL_TABLE_ROWS = 200_000
@@ -32,13 +32,20 @@ _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row ind
 
 
 def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
+    """Range-sort ``df`` and tag each row with (partition << 33 | index in partition).
+
+    The tagged rows are written once, so every later pass sees the same
+    partition boundaries; the tag itself carries the order, so the order in
+    which the written files are read back does not matter.
+    """
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_TAG, F.monotonically_increasing_id())
     )
-    return tagged.checkpoint(eager=True).withColumn(_PART, F.shiftright(F.col(_TAG), _LOCAL_BITS))
+    return materialize(tagged, "ordered").withColumn(
+        _PART, F.shiftright(F.col(_TAG), _LOCAL_BITS)
+    )
 
 
 def _local_index(tag: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators.ordering import SMALL_TABLE_ROWS, number_rows, with_global_position
-from tripstar.session import ensure_checkpoint_dir
+from tripstar.session import materialize as write_once
 
 TIME_KEYS = ("pickup_hour", "pickup_day_of_week", "is_weekend")
 PAYMENT_KEYS = ("payment_type",)
@@ -69,15 +69,14 @@ def number_members(
 ) -> Dimension:
     """Key members (``keys`` plus ``_first``) in first-seen order, ties by value, NULL first.
 
-    With ``materialize`` the member table is written once with
-    ``checkpoint()`` so its count and numbering read the same rows; callers
+    With ``materialize`` the member table is written once to the shared
+    folder so its count and numbering read the same rows; callers
     whose members already come from a written table pass False.  The counted
     size picks the numbering plan.
     """
     keys = tuple(keys)
     if materialize:
-        ensure_checkpoint_dir(members.sparkSession)
-        members = members.checkpoint(eager=True)
+        members = write_once(members, "dimension_members")
     rows = members.count()
     order = [F.col("_first").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
     numbered = number_rows(members, order, id_col, base, rows)
@@ -114,9 +113,9 @@ def sparse_dimension(
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     needed = [*order_cols, *[k for k in keys if k not in order_cols]]
     positioned = with_global_position(trips.select(*needed), order, "_position")
-    members = positioned.groupBy(*keys).agg(F.min("_position").alias("_position"))
-    ensure_checkpoint_dir(trips.sparkSession)
-    members = members.checkpoint(eager=True)
+    members = write_once(
+        positioned.groupBy(*keys).agg(F.min("_position").alias("_position")), "sparse_members"
+    )
     rows = members.count()
     dim = members.select((F.col("_position") + base).cast("long").alias(id_col), *keys)
     return Dimension(dim, id_col, keys, rows)
@@ -176,9 +175,7 @@ def star_dimensions(trips: DataFrame, base: int = 0) -> tuple[Dimension, Dimensi
     by (time keys, payment code), written once; its rows are at most the
     product of the two dimensions' sizes.
     """
-    both = first_seen_members(trips, (*TIME_KEYS, *PAYMENT_KEYS))
-    ensure_checkpoint_dir(trips.sparkSession)
-    both = both.checkpoint(eager=True)
+    both = write_once(first_seen_members(trips, (*TIME_KEYS, *PAYMENT_KEYS)), "star_members")
     dims = []
     for keys, id_col in ((TIME_KEYS, "time_id"), (PAYMENT_KEYS, "payment_id")):
         members = both.groupBy(*keys).agg(F.min("_first").alias("_first"))

@@ -44,7 +44,7 @@ from tripstar.operators.star import (
     unknown_payment_dimension,
 )
 from tripstar.plans import trips as tp
-from tripstar.session import ensure_checkpoint_dir, job_dir
+from tripstar.session import job_dir, materialize
 from tripstar.sinks.tables import count_back, write_table
 from tripstar.sources.landing import (
     MIN_LANDED_LINES,
@@ -240,7 +240,6 @@ def build_star_schema(
     combined by column name (missing columns NULL) before keying.  Nothing is
     written when fewer than ``min_lines`` lines land in total.
     """
-    ensure_checkpoint_dir(spark)
     landing: dict[str, LandingCounts] = {}
     landed_frames: dict[str, DataFrame] = {}
     for name, raw in raws.items():
@@ -261,7 +260,7 @@ def build_star_schema(
         landed = spark.read.parquet(paths[f"landed_{name}"])
         plan = rules.RulePlan.for_frame(landed)
         assessed = rules.assess_lines(landed)
-        profile = _profile_pass(assessed).checkpoint(eager=True)
+        profile = materialize(_profile_pass(assessed), f"profile_{name}")
         per_step = profile.groupBy(rules.STEP).agg(F.sum("lines").alias("lines"))
         funnels[name] = rules.funnel_from_counts(per_step, plan)
         profiles.append(profile)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,3 +40,15 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (staging, stream checkpoints)."""
     return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes ``df`` only once
+    (a reliable checkpoint computes it a second time to write it) and keeps
+    the data on storage every executor can reach.
+    """
+    path = run_dir(df.sparkSession, f"materialized/{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
