@@ -278,18 +278,13 @@ def build_star_schema(
     dp = number_members(pay_members, PAYMENT_KEYS, "payment_id", base, materialize=False)
 
     counted = write_star(kept, dt, dp, target, how)
-    counts_df = _counts_frame(spark, counted)
-    reports = f"{target}/reports"
-    for name, funnel in funnels.items():
-        write_table(funnel, f"{reports}/rule_funnel_{name}")
-    write_table(summary, f"{reports}/feature_summary")
-    write_table(counts_df, f"{reports}/star_counts")
     paths.update({t: f"{target}/{t}" for t in STAR_TABLES})
+    # The reports are small DataFrames over the written profile tables.
     return StarBuild(
         landing=landing,
-        funnels={n: spark.read.parquet(f"{reports}/rule_funnel_{n}") for n in funnels},
-        feature_summary=spark.read.parquet(f"{reports}/feature_summary"),
-        star_counts=spark.read.parquet(f"{reports}/star_counts"),
+        funnels=funnels,
+        feature_summary=summary,
+        star_counts=_counts_frame(spark, counted),
         fact=spark.read.parquet(paths["fact_trips"]),
         paths=paths,
     )
