@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tripstar.operators.ordering import with_exclusive_running_max, with_global_position
+from tripstar.operators.ordering import _sorted_and_tagged, with_exclusive_running_max, with_global_position
 from tripstar.plans import feed_audit as a
 
 CASES = [
@@ -44,3 +44,22 @@ def test_exclusive_running_max_matches_brute_force(spark):
         assert out[r.k] == best
         if r.v is not None:
             best = r.v if best is None else max(best, r.v)
+
+
+def test_global_position_spreads_a_hot_value(spark):
+    # One value held by 90% of rows must not end up in a single range partition.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(-1)).alias("v")
+    ).repartition(8)
+    # Small test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tagged = _sorted_and_tagged(df, [F.col("v").asc()])
+        sizes = [r["count"] for r in tagged.groupBy("_order_part").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(sizes) < 0.5 * 20000
+    out = with_global_position(df, [F.col("v").asc()], "pos")
+    assert sorted(r.pos for r in out.collect()) == list(range(20000))
+    rows = sorted(out.collect(), key=lambda r: r.pos)
+    assert [r.v for r in rows] == sorted(r.v for r in df.collect())

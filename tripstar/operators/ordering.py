@@ -28,6 +28,7 @@ SMALL_TABLE_ROWS = 200_000
 
 _TAG = "_order_tag"
 _PART = "_order_part"
+_SPREAD = "_order_spread"
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
 
@@ -38,10 +39,15 @@ def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     partition boundaries; the tag itself carries the order, so the order in
     which the written files are read back does not matter.
     """
+    # A unique last sort key lets the range partitioner split a value shared
+    # by many rows (a hot key) across partitions; ties are ordered arbitrarily.
+    spread = df.withColumn(_SPREAD, F.monotonically_increasing_id())
+    full_order = [*order, F.col(_SPREAD).asc()]
     tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        spread.repartitionByRange(*full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn(_TAG, F.monotonically_increasing_id())
+        .drop(_SPREAD)
     )
     return materialize(tagged, "ordered").withColumn(
         _PART, F.shiftright(F.col(_TAG), _LOCAL_BITS)
