@@ -230,3 +230,11 @@ def test_remote_pages_land_once(spark, tmp_path):
     rows = sorted((r.record_id, r.page_id, r.fare_amount, r._page_index, r._line_index) for r in landed.collect())
     assert len(rows) == 12
     assert rows[0] == (0, 0, "0.5", 0, 0) and rows[-1] == (23, 2, "3.5", 2, 3)
+
+
+def test_long_quoted_surplus_field_is_detected(spark, tmp_path):
+    path = tmp_path / "long.csv"
+    surplus = '"' + ("note, with comma "* 400) + '""quoted"" end"'
+    path.write_text(f"a,b\n1,x\n2,y,{surplus}\n3,z\n")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    assert sorted(r.a for r in scan_csv(spark, str(path), schema).collect()) == ["1", "3"]
