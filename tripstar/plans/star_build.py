@@ -372,3 +372,10 @@ SELECT CAST(MIN(pos) + 1 AS BIGINT) AS payment_id, payment_type FROM ordered GRO
 
 _LEGACY_MEMBERS = tp.LEGACY_TRIPS_CTE_SQL + _MEMBERS_SQL.format(base=0)
 LEGACY_TRIP_STAR_BUILD_SQL = _LEGACY_MEMBERS + "SELECT * FROM fact"
+
+_ALL_FORMATS_KEPT_SQL = (
+    "WITH current_trips AS (" + tp.CURRENT_TRIPS_CTE_SQL + " SELECT * FROM kept),\n"
+    "legacy_trips AS (" + tp.LEGACY_TRIPS_CTE_SQL + " SELECT * FROM kept),\n"
+    "kept AS (SELECT * FROM current_trips UNION ALL BY NAME SELECT * FROM legacy_trips)"
+)
+ALL_FORMATS_STAR_BUILD_SQL = _ALL_FORMATS_KEPT_SQL + _MEMBERS_SQL.format(base=0) + "SELECT * FROM fact"

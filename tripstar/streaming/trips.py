@@ -231,3 +231,12 @@ def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> Data
     out, ckpt = _paths(spark, "stream_hourly_counts_watermarked", data_dir)
     hourly_counts_watermarked_stream(spark, data_dir, out, ckpt)
     return latest_window_counts(spark, out)
+
+
+# Reference SQL (DuckDB dialect): the final hourly counts equal kept trips
+# grouped by pickup truncated to the hour.
+STREAM_HOURLY_COUNTS_SQL = tp.CURRENT_TRIPS_CTE_SQL + """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, COUNT(*) AS trips,
+  SUM(fare_amount) AS fare_total
+FROM kept GROUP BY date_trunc('hour', tpep_pickup_datetime)
+"""
