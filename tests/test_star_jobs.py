@@ -25,7 +25,10 @@ def test_star_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=[j.__name__ for j, _ in CASES[:3]])
+ODD_CASES = CASES[:3] + CASES[5:7] + CASES[9:]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
 def test_star_job_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
@@ -77,3 +80,29 @@ def test_load_replaces_earlier_content(spark, sf0001, scratch):
     assert spark.read.parquet(scratch + "/star/fact_trips").count() == dict(
         (r.table_name, r.row_count) for r in second
     )["fact_trips"]
+
+
+def test_sparse_keys_with_tied_record_ids_match_brute_force(spark):
+    from tripstar.operators import star as st
+
+    # Invented trips: record_id ties across members, NULL members and NULL values.
+    rows = [
+        (5, 2, 1.0, "a"), (5, 1, 2.0, "b"), (5, None, 2.0, "c"), (3, 1, None, "d"),
+        (3, 1, 4.0, "e"), (9, 3, 1.0, "f"), (9, 2, 0.5, "g"), (12, None, 7.0, "h"),
+        (1, 4, 3.0, "i"), (1, 4, None, "j"), (7, 5, 1.0, "k"), (7, 2, 1.0, "l"),
+    ]
+    df = spark.createDataFrame(rows, "record_id long, payment_type long, fare double, tag string")
+    order = ["record_id", "fare", "tag"]
+
+    def key(r):
+        return tuple((0, 0) if v is None else (1, v) for v in (r[0], r[2], r[3]))
+
+    ordered = sorted(rows, key=key)
+    expected = {}
+    for pos, r in enumerate(ordered):
+        expected.setdefault(r[1], pos + 1)
+    fast = st.sparse_dimension(df, ["payment_type"], "payment_id", base=1, order_cols=order)
+    slow = st._sparse_by_sorting(df, ("payment_type",), "payment_id", 1, order)
+    got_fast = {r.payment_type: r.payment_id for r in fast.df.collect()}
+    got_slow = {r.payment_type: r.payment_id for r in slow.df.collect()}
+    assert got_fast == expected == got_slow
