@@ -21,6 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar import __version__
 from tripstar.functions.values import instant_as_wallclock, to_wallclock, wallclock_as_instant
 from tripstar.operators import rules
 from tripstar.plans import trips as tp
@@ -196,9 +197,10 @@ def _paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """Output and checkpoint folders of a job over one source folder.
 
     A checkpoint records which source files were processed, so each source
-    folder gets its own; rerunning over the same folder resumes it.
+    folder (and library version, whose rules shape the output) gets its own;
+    rerunning over the same folder resumes it.
     """
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     base = f"{job_dir(spark, job)}/{tag}"
     return f"{base}/output", f"{base}/checkpoint"
 
