@@ -238,3 +238,7 @@ def test_long_quoted_surplus_field_is_detected(spark, tmp_path):
     path.write_text(f"a,b\n1,x\n2,y,{surplus}\n3,z\n")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
     assert sorted(r.a for r in scan_csv(spark, str(path), schema).collect()) == ["1", "3"]
+
+
+def test_scan_supports_bare_count(spark, edge_csv):
+    assert scan_csv(spark, edge_csv, EDGE_SCHEMA).count() == 22

@@ -20,15 +20,21 @@ import csv
 import io
 import json
 import socket
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Python workers unpickle the source; shipping this module's code by value
+# means executors need no installed copy of the package to fetch pages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHUNK_BYTES = 8192  # download chunk size
 DEFAULT_ATTEMPTS = 3
 DEFAULT_TIMEOUT_SECONDS = 60.0
