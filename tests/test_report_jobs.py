@@ -22,6 +22,8 @@ CASES = [
     (r.pickup_grid_density, r.PICKUP_GRID_DENSITY_SQL),
     (r.fare_linear_fit, r.FARE_LINEAR_FIT_SQL),
     (r.fare_model_holdout_error, r.FARE_MODEL_HOLDOUT_ERROR_SQL),
+    (r.passenger_count_profile, r.PASSENGER_COUNT_PROFILE_SQL),
+    (r.rate_code_mix, r.RATE_CODE_MIX_SQL),
 ]
 
 

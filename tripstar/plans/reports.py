@@ -482,3 +482,54 @@ SELECT (SELECT COUNT(*) FROM train) AS train_rows, (SELECT COUNT(*) FROM test) A
     + c.b2 * t.trip_duration_minutes))) AS mae
 FROM test t, coef c
 """
+
+
+# --- further reports -------------------------------------------------------------
+
+
+def passenger_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept trips per driver-entered passenger count (NULL its own group), with share and means.
+
+    Passenger counts are never validated by the cleaning rules, so this shows
+    how many kept trips carry zero or missing counts and how they compare.
+    """
+    kept = tp.feed_kept_trips(spark, data_dir)
+    per_count = kept.groupBy("passenger_count").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("trip_distance").alias("avg_distance"),
+    )
+    return per_count.select(
+        "passenger_count", "trips", _share("trips").alias("share"), "avg_fare", "avg_distance"
+    )
+
+
+PASSENGER_COUNT_PROFILE_SQL = tp.CURRENT_TRIPS_CTE_SQL + """
+SELECT passenger_count, COUNT(*) AS trips, COUNT(*) / SUM(COUNT(*)) OVER () AS share,
+  AVG(fare_amount) AS avg_fare, AVG(trip_distance) AS avg_distance
+FROM kept GROUP BY passenger_count
+"""
+
+
+def rate_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines and kept trips per rate code (NULL its own), with mean fare and fare per mile.
+
+    Rate codes separate standard metered trips from flat airport fares and
+    negotiated rates, whose fares follow different rules.
+    """
+    assessed = rules.assess_lines(tp.landed_table(spark, data_dir))
+    kept = F.col(rules.STEP) == rules.KEPT_STEP
+    return assessed.groupBy("ratecodeid").agg(
+        F.count(F.lit(1)).alias("landed_lines"),
+        F.count_if(kept).alias("kept_trips"),
+        F.avg(F.when(kept, F.col(rules.FARE))).alias("avg_fare"),
+        F.avg(F.when(kept, F.col("fare_per_mile"))).alias("avg_fare_per_mile"),
+    )
+
+
+RATE_CODE_MIX_SQL = tp.CURRENT_TRIPS_CTE_SQL + """
+SELECT ratecodeid, COUNT(*) AS landed_lines, COUNT(*) FILTER (WHERE step = 7) AS kept_trips,
+  AVG(CASE WHEN step = 7 THEN fare_num END) AS avg_fare,
+  AVG(CASE WHEN step = 7 THEN fpm END) AS avg_fare_per_mile
+FROM assessed GROUP BY ratecodeid
+"""
