@@ -60,3 +60,11 @@ def test_ingest_gate_stops_small_input(spark, sf001, scratch):
     with pytest.raises(GateFailed):
         require_min_lines(counts.lines_landed)
     require_min_lines(1000)
+
+
+def test_ingest_rerun_leaves_one_copy(spark, sf0001, scratch):
+    target = scratch + "/landed"
+    first = c.ingest_trips(spark, sf0001, target).first()
+    c.ingest_trips(spark, sf0001, target)
+    assert spark.read.parquet(target).count() == first.lines_landed
+    assert first.lines_read == first.long_lines_skipped + first.repeat_landings_removed + first.lines_landed

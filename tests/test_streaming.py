@@ -80,3 +80,22 @@ def test_watermarked_counts_never_exceed_full_counts(spark, page_folder, tmp_pat
     }
     assert got, "some windows are counted"
     assert all(got[w] <= full.get(w, 0) for w in got)
+
+
+def test_stream_resumes_after_a_stop_without_loss_or_duplicates(spark, sf0001, tmp_path):
+    """Pages land in two waves; the query stops after the first and resumes from its checkpoint."""
+    table = pq.read_table(f"{sf0001}/trip_records.parquet")
+    pages = sorted(set(table.column("page_id").to_pylist()))
+    source = tmp_path / "pages"
+    source.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    half = len(pages) // 2
+    for wave in (pages[:half], pages[half:]):
+        for page in wave:
+            part = table.filter(pc.equal(table.column("page_id"), page))
+            pq.write_table(part, source / f"trip_records-{page:06d}.parquet")
+        st.clean_trips_stream(spark, str(source), out, ckpt, files_per_batch=1)
+    streamed = spark.read.parquet(out)
+    batch = tp.kept_trips(_batch_landed(spark, str(source)))
+    ok, bad = same_rows(_rows(streamed), _rows(batch))
+    assert ok, bad
