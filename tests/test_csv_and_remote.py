@@ -242,3 +242,12 @@ def test_long_quoted_surplus_field_is_detected(spark, tmp_path):
 
 def test_scan_supports_bare_count(spark, edge_csv):
     assert scan_csv(spark, edge_csv, EDGE_SCHEMA).count() == 22
+
+
+def test_scan_parses_named_timestamp_columns(spark, edge_csv):
+    rows = scan_csv(spark, edge_csv, EDGE_SCHEMA, timestamps=["tpep_pickup_datetime"]).collect()
+    by_case = {r.case: r.tpep_pickup_datetime for r in rows}
+    from datetime import datetime
+
+    assert by_case["us_format"] == datetime(2019, 1, 7, 8, 15)
+    assert by_case["pickup_missing"] is None

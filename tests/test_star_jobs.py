@@ -106,3 +106,40 @@ def test_sparse_keys_with_tied_record_ids_match_brute_force(spark):
     got_fast = {r.payment_type: r.payment_id for r in fast.df.collect()}
     got_slow = {r.payment_type: r.payment_id for r in slow.df.collect()}
     assert got_fast == expected == got_slow
+
+
+def _build(spark, data_dir, target, **options):
+    from tripstar.sources.tables import read_table
+
+    raws = {"trip_records": read_table(spark, data_dir, "trip_records")}
+    return s.build_star_schema(spark, raws, target, s.PipelineConfig(**options))
+
+
+def test_pipeline_options_inner_keys_from_one(spark, sf001, scratch):
+    built = _build(spark, sf001, scratch + "/star", key_base=1, join="inner", describe=True)
+    assert_same(built.fact, s.FACT_TRIPS_INNER_SQL, sf001)
+    assert built.feature_describe.count() == 4
+
+
+def test_pipeline_options_sparse_keys(spark, sf001, scratch):
+    built = _build(spark, sf001, scratch + "/star", sparse_keys=True)
+    assert_same(spark.read.parquet(built.paths["dim_time"]), s.DIM_TIME_SPARSE_SQL, sf001)
+
+
+def test_pipeline_strict_pickup_fails_before_star_write(spark, sf001, scratch):
+    import os
+
+    from tripstar.plans.cleaning import StrictParseFailed
+
+    with pytest.raises(StrictParseFailed):
+        _build(spark, sf001, scratch + "/star", strict_pickup=True)
+    assert not os.path.exists(scratch + "/star/fact_trips")
+
+
+def test_pipeline_row_limit_takes_first_lines(spark, sf001, scratch):
+    from tripstar.plans.cleaning import first_lines
+
+    built = _build(spark, sf001, scratch + "/star", row_limit=5000)
+    first = first_lines(tp.landed_table(spark, sf001), 5000)
+    assert built.landing["trip_records"].lines_landed == 5000
+    assert built.fact.count() == tp.kept_trips(first).count()

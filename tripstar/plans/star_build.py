@@ -22,14 +22,15 @@ leaves exactly one copy of each.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators import rules
-from tripstar.operators.profile import SUMMARY_FEATURES, stack_rows
+from tripstar.operators.profile import SUMMARY_FEATURES, feature_describe, stack_rows
 from tripstar.operators.star import (
     PAYMENT_KEYS,
     TIME_KEYS,
@@ -44,6 +45,7 @@ from tripstar.operators.star import (
     unknown_payment_dimension,
 )
 from tripstar.plans import trips as tp
+from tripstar.plans.cleaning import StrictParseFailed, first_lines, pickup_strict_check
 from tripstar.session import job_dir, materialize
 from tripstar.sinks.tables import count_back, write_table
 from tripstar.sources.landing import (
@@ -189,6 +191,7 @@ class StarBuild:
     star_counts: DataFrame
     fact: DataFrame
     paths: dict[str, str] = field(default_factory=dict)
+    feature_describe: DataFrame | None = None
 
 
 def _profile_pass(assessed: DataFrame) -> DataFrame:
@@ -226,26 +229,90 @@ def _summary_from_profile(kept_groups: DataFrame) -> DataFrame:
     return wide.select(stack_rows(SUMMARY_FEATURES, cols, ["feature", "mean", "min", "max"]))
 
 
+@dataclass(frozen=True)
+class PipelineConfig:
+    """Options of the one-go build, covering the variants of the trip job.
+
+    ``min_lines``: landed-line gate over all feeds together (0 turns it off).
+    ``row_limit``: keep only the first N landed lines of each feed, in feed order.
+    ``strict_pickup``: fail before writing the star when a cleaned line's pickup
+    text cannot be read.  ``key_base``: first key (0 or 1).  ``sparse_keys``:
+    key members by the position of their first trip.  ``join``: ``"left"`` or
+    ``"inner"`` key lookups.  ``unknown_payment``: one unknown payment member
+    when the input has no payment column (time keys then start at 1).
+    ``describe``: also report count, deviation and exact quartiles.
+    """
+
+    min_lines: int = MIN_LANDED_LINES
+    row_limit: int | None = None
+    strict_pickup: bool = False
+    key_base: int = 0
+    sparse_keys: bool = False
+    join: str = "left"
+    unknown_payment: bool = True
+    describe: bool = False
+
+
+def _land_all(
+    raws: dict[str, DataFrame], config: PipelineConfig
+) -> tuple[dict[str, DataFrame], dict[str, LandingCounts]]:
+    landing: dict[str, LandingCounts] = {}
+    landed_frames: dict[str, DataFrame] = {}
+    for name, raw in raws.items():
+        landed, counts = land_and_count(raw, config.min_lines)
+        if config.row_limit is not None:
+            limited = first_lines(landed, config.row_limit).persist(StorageLevel.MEMORY_AND_DISK)
+            kept_lines = limited.count()
+            landed.unpersist()
+            landed = limited
+            counts = replace(counts, lines_landed=kept_lines)
+        landed_frames[name], landing[name] = landed, counts
+    return landed_frames, landing
+
+
+def _dimensions(
+    kept: DataFrame, kept_groups: DataFrame, config: PipelineConfig
+) -> tuple[Dimension, Dimension]:
+    base = config.key_base
+    if "payment_type" not in kept.columns:
+        if not config.unknown_payment:
+            raise ValueError("trips have no payment_type column")
+        time_base = 1
+        if config.sparse_keys:
+            dt = sparse_dimension(kept, TIME_KEYS, "time_id", time_base)
+        else:
+            members = kept_groups.groupBy(*TIME_KEYS).agg(F.min("_first").alias("_first"))
+            dt = number_members(members, TIME_KEYS, "time_id", time_base, materialize=False)
+        return dt, unknown_payment_dimension(kept.sparkSession)
+    if config.sparse_keys:
+        return (
+            sparse_dimension(kept, TIME_KEYS, "time_id", base),
+            sparse_dimension(kept, PAYMENT_KEYS, "payment_id", base),
+        )
+    dims = []
+    for keys, id_col in ((TIME_KEYS, "time_id"), (PAYMENT_KEYS, "payment_id")):
+        members = kept_groups.groupBy(*keys).agg(F.min("_first").alias("_first"))
+        dims.append(number_members(members, keys, id_col, base, materialize=False))
+    return dims[0], dims[1]
+
+
 def build_star_schema(
     spark: SparkSession,
     raws: dict[str, DataFrame],
     target: str,
-    min_lines: int = MIN_LANDED_LINES,
-    base: int = 0,
-    how: str = "left",
+    config: PipelineConfig | None = None,
 ) -> StarBuild:
     """Land, gate, clean, parse, derive, filter, key and write one star over the given feeds.
 
     ``raws`` maps a feed name to its raw lines; kept trips of all feeds are
     combined by column name (missing columns NULL) before keying.  Nothing is
-    written when fewer than ``min_lines`` lines land in total.
+    written when fewer than ``min_lines`` lines land in total, and no star
+    table is written when the strict pickup check fails.
     """
-    landing: dict[str, LandingCounts] = {}
-    landed_frames: dict[str, DataFrame] = {}
-    for name, raw in raws.items():
-        landed_frames[name], landing[name] = land_and_count(raw, min_lines)
+    config = config or PipelineConfig()
+    landed_frames, landing = _land_all(raws, config)
     try:
-        require_min_lines(sum(c.lines_landed for c in landing.values()), min_lines)
+        require_min_lines(sum(c.lines_landed for c in landing.values()), config.min_lines)
         paths = {}
         for name, landed in landed_frames.items():
             paths[f"landed_{name}"] = f"{target}/landed/{name}"
@@ -259,6 +326,13 @@ def build_star_schema(
     for name in raws:
         landed = spark.read.parquet(paths[f"landed_{name}"])
         plan = rules.RulePlan.for_frame(landed)
+        if config.strict_pickup:
+            check = pickup_strict_check(tp.cleaned_lines(landed)).first()
+            if check["offenders"]:
+                raise StrictParseFailed(
+                    f"{name}: {check['offenders']} of {check['checked_rows']} cleaned lines "
+                    "have unreadable pickup text"
+                )
         assessed = rules.assess_lines(landed)
         profile = materialize(_profile_pass(assessed), f"profile_{name}")
         per_step = profile.groupBy(rules.STEP).agg(F.sum("lines").alias("lines"))
@@ -272,12 +346,8 @@ def build_star_schema(
     kept = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kept_frames)
 
     summary = _summary_from_profile(kept_groups)
-    time_members = kept_groups.groupBy(*TIME_KEYS).agg(F.min("_first").alias("_first"))
-    dt = number_members(time_members, TIME_KEYS, "time_id", base, materialize=False)
-    pay_members = kept_groups.groupBy(*PAYMENT_KEYS).agg(F.min("_first").alias("_first"))
-    dp = number_members(pay_members, PAYMENT_KEYS, "payment_id", base, materialize=False)
-
-    counted = write_star(kept, dt, dp, target, how)
+    dt, dp = _dimensions(kept, kept_groups, config)
+    counted = write_star(kept, dt, dp, target, config.join)
     paths.update({t: f"{target}/{t}" for t in STAR_TABLES})
     # The reports are small DataFrames over the written profile tables.
     return StarBuild(
@@ -287,6 +357,7 @@ def build_star_schema(
         star_counts=_counts_frame(spark, counted),
         fact=spark.read.parquet(paths["fact_trips"]),
         paths=paths,
+        feature_describe=feature_describe(kept) if config.describe else None,
     )
 
 
