@@ -251,3 +251,15 @@ def test_scan_parses_named_timestamp_columns(spark, edge_csv):
 
     assert by_case["us_format"] == datetime(2019, 1, 7, 8, 15)
     assert by_case["pickup_missing"] is None
+
+
+def test_remote_pages_from_a_template(spark, tmp_path):
+    from tripstar.sources.remote import read_pages
+
+    for page in range(4):
+        lines = ["record_id,fare_amount"] + [f"{page * 2 + i},{i}" for i in range(2)]
+        (tmp_path / f"feed-{page * 2}.csv").write_text("\n".join(lines) + "\n")
+    template = (tmp_path / "feed-{offset}.csv").resolve().as_uri().replace("%7B", "{").replace("%7D", "}")
+    schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("fare_amount", T.StringType())])
+    rows = read_pages(spark, None, schema, url_template=template, page_size=2, pages=4).collect()
+    assert sorted(r.record_id for r in rows) == list(range(8))

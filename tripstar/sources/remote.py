@@ -108,19 +108,33 @@ class _Page(InputPartition):
         self.url = url
 
 
+def page_url(template: str, page: int, page_size: int) -> str:
+    """URL of page ``page`` (from 0) of a feed template with ``{limit}`` and ``{offset}``."""
+    return template.format(limit=page_size, offset=page * page_size, page=page)
+
+
 class _PagedCsvReader(DataSourceReader):
+    """Pages come from a URL list (``urls``) or a template (``url_template``,
+    ``page_size``, ``pages``); with a template each URL is built on the executor."""
+
     def __init__(self, options: dict[str, str], columns: list[str]):
-        self.urls = json.loads(options["urls"])
+        self.urls = json.loads(options["urls"]) if "urls" in options else None
+        self.template = options.get("url_template")
+        self.page_size = int(options.get("page_size", 0))
+        self.pages = int(options.get("pages", 0))
         self.columns = columns
         self.attempts = int(options.get("attempts", DEFAULT_ATTEMPTS))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT_SECONDS))
         self.retry_on = options.get("retry_on", "connection")
 
     def partitions(self):
-        return [_Page(i, url) for i, url in enumerate(self.urls)]
+        if self.urls is not None:
+            return [_Page(i, url) for i, url in enumerate(self.urls)]
+        return [_Page(i, None) for i in range(self.pages)]
 
     def read(self, partition: _Page):
-        body = fetch_with_retries(partition.url, self.attempts, self.timeout, self.retry_on)
+        url = partition.url or page_url(self.template, partition.index, self.page_size)
+        body = fetch_with_retries(url, self.attempts, self.timeout, self.retry_on)
         rows = list(parse_page(body, self.columns))
         for row in rows:
             yield (*row[:-1], partition.index, row[-1])
@@ -146,23 +160,37 @@ class PagedCsvSource(DataSource):
 
 def read_pages(
     spark: SparkSession,
-    urls: Sequence[str],
+    urls: Sequence[str] | None,
     schema: T.StructType,
     attempts: int = DEFAULT_ATTEMPTS,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
     retry_on: str = "connection",
+    url_template: str | None = None,
+    page_size: int = 0,
+    pages: int = 0,
 ) -> DataFrame:
     """Fetch CSV pages across executors and type their fields by ``schema``.
 
-    Adds the page's position in ``urls`` and the line's position in its page,
-    which together give feed order.  Text that does not fit a numeric field's
-    type becomes NULL.
+    Pages are the given ``urls``, or ``pages`` pages of ``url_template``
+    (``{limit}``/``{offset}`` filled from ``page_size``; the template must fix
+    the server's sort order so pages do not overlap).  Adds the page's
+    position and the line's position in its page, which together give feed
+    order.  Text that does not fit a numeric field's type becomes NULL.
     """
     spark.dataSource.register(PagedCsvSource)
+    reader = spark.read.format("paged_csv")
+    if urls is not None:
+        reader = reader.option("urls", json.dumps(list(urls)))
+    elif url_template:
+        reader = (
+            reader.option("url_template", url_template)
+            .option("page_size", str(page_size))
+            .option("pages", str(pages))
+        )
+    else:
+        raise ValueError("give page urls or a url template")
     raw = (
-        spark.read.format("paged_csv")
-        .option("urls", json.dumps(list(urls)))
-        .option("columns", json.dumps(schema.fieldNames()))
+        reader.option("columns", json.dumps(schema.fieldNames()))
         .option("attempts", str(attempts))
         .option("timeout", str(timeout))
         .option("retry_on", retry_on)
