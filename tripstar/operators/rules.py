@@ -24,7 +24,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripstar.functions.features import with_trip_features
 from tripstar.functions.values import is_present_text, to_number, to_wallclock
@@ -62,18 +61,6 @@ PICKUP_TS = "_pickup_ts"
 DROPOFF_TS = "_dropoff_ts"
 STEP = "_rule_step"
 
-FUNNEL_SCHEMA = T.StructType(
-    [
-        T.StructField("step", T.LongType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("rows_in", T.LongType()),
-        T.StructField("rows_removed", T.LongType()),
-        T.StructField("rows_out", T.LongType()),
-    ]
-)
-
-
 def _passes(condition: Column) -> Column:
     """A rule passes only when its test is true; NULL counts as a failure."""
     return F.coalesce(condition, F.lit(False))

@@ -25,13 +25,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, using the configured shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
-
-
 def job_dir(spark: SparkSession, job: str) -> str:
     """Stable folder for the tables a named job writes; reruns replace them."""
     return f"{shared_dir(spark)}/tripstar/{job}"
