@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +141,18 @@ def sparse_dimension(
     keys = tuple(keys)
     if order_cols is None:
         order_cols = [ORDER_COL] + [c for c in trips.columns if c != ORDER_COL]
+    needed = [*order_cols, *[k for k in keys if k not in order_cols]]
+    # The passes below all read the trips; keep them for the duration.
+    trips = trips.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _sparse_by_buckets(trips, keys, id_col, base, order_cols)
+    finally:
+        trips.unpersist()
+
+
+def _sparse_by_buckets(
+    trips: DataFrame, keys: tuple[str, ...], id_col: str, base: int, order_cols: Sequence[str]
+) -> Dimension:
     rid, rest = order_cols[0], list(order_cols[1:])
     firsts = write_once(first_seen_members(trips, keys, rid), "sparse_first_ids")
     rows = firsts.count()
