@@ -32,7 +32,7 @@ def ingest_trips(spark: SparkSession, data_dir: str, target: str | None = None)
     landed, counts = land_and_count(raw)
     try:
         require_min_lines(counts.lines_landed, counts.min_lines)
-        write_table(landed, target or f"{job_dir(spark, 'ingest_trips')}/landed_lines")
+        write_table(landed, target or f"{job_dir(spark, 'ingest_trips', data_dir)}/landed_lines")
     finally:
         landed.unpersist()
     return counts.to_df(spark)
@@ -315,7 +315,7 @@ def unify_feed_formats(spark: SparkSession, data_dir: str, target: str | None =
     legacy = tp.landed_table(spark, data_dir, tp.LEGACY).withColumn("feed_format", F.lit("legacy"))
     unified = current.unionByName(legacy, allowMissingColumns=True)
     columns = [c for c in unified.columns if c != "feed_format"] + ["feed_format"]
-    path = target or f"{job_dir(spark, 'unify_feed_formats')}/unified_lines"
+    path = target or f"{job_dir(spark, 'unify_feed_formats', data_dir)}/unified_lines"
     write_table(unified.select(*columns), path)
     return spark.read.parquet(path)
 

@@ -23,7 +23,7 @@ from tripstar.sources.tables import TRIP_RECORDS
 def csv_stage_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write landed lines as a CSV stage folder and read the stage back with the same schema."""
     landed = tp.landed_table(spark, data_dir)
-    path = target or f"{job_dir(spark, 'csv_stage_roundtrip')}/landed_csv"
+    path = target or f"{job_dir(spark, 'csv_stage_roundtrip', data_dir)}/landed_csv"
     write_csv_stage(landed, path)
     return read_csv_stage(spark, path, TRIP_RECORDS)
 

@@ -159,7 +159,7 @@ def write_star(
 
 def load_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write dim_time, dim_payment and fact_trips (replacing them) and report counts read back."""
-    target = target or f"{job_dir(spark, 'load_star')}/star"
+    target = target or f"{job_dir(spark, 'load_star', data_dir)}/star"
     kept = tp.feed_kept_trips(spark, data_dir)
     dt, dp = star_dimensions(kept)
     return _counts_frame(spark, write_star(kept, dt, dp, target))
@@ -364,7 +364,7 @@ def build_star_schema(
 def _build_job(spark: SparkSession, data_dir: str, tables: Sequence[str], job: str,
                target: str | None) -> DataFrame:
     raws = {t: read_table(spark, data_dir, t) for t in tables}
-    return build_star_schema(spark, raws, target or f"{job_dir(spark, job)}/star").fact
+    return build_star_schema(spark, raws, target or f"{job_dir(spark, job, data_dir)}/star").fact
 
 
 def trip_star_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

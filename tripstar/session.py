@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable folder for the tables a named job writes; reruns replace them."""
-    return f"{shared_dir(spark)}/tripstar/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable folder for the tables a named job writes; reruns replace them.
+
+    With ``source`` (the input folder) each input gets its own folder, so
+    runs over different inputs never overwrite each other's tables.
+    """
+    base = f"{shared_dir(spark)}/tripstar/{job}"
+    if source is None:
+        return base
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/{tag}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

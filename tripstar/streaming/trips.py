@@ -16,7 +16,6 @@ snapshot per micro-batch, which a replayed batch simply rewrites.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,8 +199,7 @@ def _paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     folder (and library version, whose rules shape the output) gets its own;
     rerunning over the same folder resumes it.
     """
-    tag = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
-    base = f"{job_dir(spark, job)}/{tag}"
+    base = job_dir(spark, f"{job}/v{__version__}", source)
     return f"{base}/output", f"{base}/checkpoint"
 
 
