@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Compare a Spark result with a DuckDB statement of the same rules, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -59,4 +59,4 @@ def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9) -> None:
     got = [tuple(r) for r in spark_df.collect()]
     ok, bad = same_rows(got, expected, rel=10.0 ** (-digits))
     if not ok:
-        raise AssertionError(f"{len(got)} spark rows vs {len(expected)} reference rows; first differences: {bad}")
+        raise AssertionError(f"{len(got)} spark rows vs {len(expected)} DuckDB rows; first differences: {bad}")

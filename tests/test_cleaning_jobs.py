@@ -23,16 +23,16 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:10], ids=[j.__name__ for j, _ in CASES[:10]])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-def test_pickup_strict_gate_matches_reference(spark, sf001):
+def test_pickup_strict_gate_matches_duckdb(spark, sf001):
     assert_same(c.pickup_strict_gate(spark, sf001), c.PICKUP_STRICT_GATE_SQL, sf001)
 
 

@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
-def test_audit_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_audit_matches_duckdb_sql(spark, data_root, folder, job, sql):
     d = str(data_root / folder)
     assert_same(job(spark, d), sql, d)
 

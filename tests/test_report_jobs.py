@@ -27,10 +27,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_report_matches_reference_sql(spark, sf001, job, sql):
+def test_report_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001, digits=8)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_report_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_report_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd, digits=8)

@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_star_job_matches_reference_sql(spark, sf001, job, sql):
+def test_star_job_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 

@@ -382,7 +382,7 @@ def all_formats_star_build(spark: SparkSession, data_dir: str, target: str | Non
     return _build_job(spark, data_dir, [tp.CURRENT, tp.LEGACY], "all_formats_star_build", target)
 
 
-# Reference SQL (DuckDB dialect) for the star tables over kept trips.
+# Cross-check SQL (DuckDB dialect) for the star tables over kept trips.
 _MEMBERS_SQL = """,
 time_members AS (
   SELECT pickup_hour, pickup_day_of_week, is_weekend, MIN(record_id) AS first_seen

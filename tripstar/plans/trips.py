@@ -89,7 +89,7 @@ def parsed_lines(landed: DataFrame) -> DataFrame:
     return rules.assess_lines(landed)
 
 
-# Reference SQL (DuckDB dialect) restating landing, the number rule, the time
+# Cross-check SQL (DuckDB dialect) restating landing, the number rule, the time
 # rule, features and the first failed rule; tables are views under their names.
 # Queries below build on these common table expressions.
 _NUMBER_SQL = (

@@ -233,7 +233,7 @@ def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> Data
     return latest_window_counts(spark, out)
 
 
-# Reference SQL (DuckDB dialect): the final hourly counts equal kept trips
+# Cross-check SQL (DuckDB dialect): the final hourly counts equal kept trips
 # grouped by pickup truncated to the hour.
 STREAM_HOURLY_COUNTS_SQL = tp.CURRENT_TRIPS_CTE_SQL + """
 SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, COUNT(*) AS trips,
