@@ -152,12 +152,29 @@ def sparse_dimension(
 
 def _sparse_by_buckets(
     trips: DataFrame, keys: tuple[str, ...], id_col: str, base: int, order_cols: Sequence[str]
+) -> Dimension:
+    rid = order_cols[0]
+    # Member tables are small and deterministic: cached for their two uses.
+    firsts = first_seen_members(trips, keys, rid).cache()
+    try:
+        rows = firsts.count()
+        if rows > SPARSE_BUCKET_LIMIT:
+            return _sparse_by_sorting(trips, keys, id_col, base, order_cols)
+        return _sparse_from_firsts(trips, firsts, rows, keys, id_col, base, order_cols)
+    finally:
+        firsts.unpersist()
+
+
+def _sparse_from_firsts(
+    trips: DataFrame,
+    firsts: DataFrame,
+    rows: int,
+    keys: tuple[str, ...],
+    id_col: str,
+    base: int,
+    order_cols: Sequence[str],
 ) -> Dimension:
     rid, rest = order_cols[0], list(order_cols[1:])
-    firsts = write_once(first_seen_members(trips, keys, rid), "sparse_first_ids")
-    rows = firsts.count()
-    if rows > SPARSE_BUCKET_LIMIT:
-        return _sparse_by_sorting(trips, keys, id_col, base, order_cols)
 
     # Each member's first trip among the trips sharing its smallest record_id.
     member = reduce(
@@ -165,12 +182,29 @@ def _sparse_by_buckets(
     ) & (trips[rid] == F.col("_first"))
     named = firsts.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "_first")
     candidates = trips.join(F.broadcast(named), member, "left_semi")
-    first_rows = write_once(
-        candidates.groupBy(*keys).agg(F.min(F.struct(*order_cols)).alias("_f")).select(
-            *keys, *[F.col(f"_f.{c}").alias(f"_f_{i}") for i, c in enumerate(order_cols)]
-        ),
-        "sparse_first_rows",
+    first_rows = (
+        candidates.groupBy(*keys)
+        .agg(F.min(F.struct(*order_cols)).alias("_f"))
+        .select(*keys, *[F.col(f"_f.{c}").alias(f"_f_{i}") for i, c in enumerate(order_cols)])
+        .cache()
     )
+    try:
+        return _sparse_keys(trips, firsts, first_rows, rows, keys, id_col, base, order_cols)
+    finally:
+        first_rows.unpersist()
+
+
+def _sparse_keys(
+    trips: DataFrame,
+    firsts: DataFrame,
+    first_rows: DataFrame,
+    rows: int,
+    keys: tuple[str, ...],
+    id_col: str,
+    base: int,
+    order_cols: Sequence[str],
+) -> Dimension:
+    rid, rest = order_cols[0], list(order_cols[1:])
 
     # Trips before a first record_id r: counts per bucket of record_id, summed.
     bounds = sorted({r[0] for r in firsts.select("_first").collect()})
