@@ -262,3 +262,12 @@ def test_remote_pages_from_a_template(spark, tmp_path):
     schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("fare_amount", T.StringType())])
     rows = read_pages(spark, None, schema, url_template=template, page_size=2, pages=4).collect()
     assert sorted(r.record_id for r in rows) == list(range(8))
+
+
+def test_scan_infers_types_when_no_schema_is_given(spark, edge_csv):
+    scanned = scan_csv(spark, edge_csv)
+    types = dict((f.name, f.dataType.simpleString()) for f in scanned.schema.fields)
+    assert types["passenger_count"] == "int" and types["pickup_latitude"] == "double"
+    # Spark's inference reads the Java form "12d" as a number, so fare becomes double.
+    assert types["fare_amount"] == "double" and types["case"] == "string"
+    assert "long_row" not in {r.case for r in scanned.collect()}
