@@ -271,3 +271,9 @@ def test_scan_infers_types_when_no_schema_is_given(spark, edge_csv):
     # Spark's inference reads the Java form "12d" as a number, so fare becomes double.
     assert types["fare_amount"] == "double" and types["case"] == "string"
     assert "long_row" not in {r.case for r in scanned.collect()}
+
+
+def test_parse_page_keeps_surplus_fields_in_overflow():
+    body = b"a,b\n1,2\n3,4,extra,more\n5\n"
+    rows = list(parse_page(body, ["a", "b", "overflow"]))
+    assert rows == [("1", "2", None, 0), ("3", "4", "extra,more", 1), ("5", None, None, 2)]

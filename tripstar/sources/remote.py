@@ -80,11 +80,16 @@ def fetch_with_retries(
     raise FetchFailed(f"{url}: failed {attempts} times: {last}") from last
 
 
+OVERFLOW = "overflow"  # column that receives a line's surplus fields
+
+
 def parse_page(body: bytes, columns: Sequence[str]) -> Iterator[tuple]:
     """Rows of one CSV page as text, in line order.
 
-    The header names the fields; lines with more fields than the header are
-    skipped, shorter ones padded with NULL, and empty fields are NULL.
+    The header names the fields; shorter lines are padded with NULL and empty
+    fields are NULL.  Lines with more fields than the header are skipped,
+    unless ``columns`` has an ``overflow`` column the header lacks: then the
+    surplus fields, joined by commas, go there (so landing can count them).
     """
     reader = csv.reader(io.StringIO(body.decode("utf-8"), newline=""))
     header = next(reader, None)
@@ -92,12 +97,21 @@ def parse_page(body: bytes, columns: Sequence[str]) -> Iterator[tuple]:
         return
     index = {name: i for i, name in enumerate(header)}
     width = len(header)
+    keep_surplus = OVERFLOW in columns and OVERFLOW not in index
     positions = [index.get(c) for c in columns]
     for line_no, fields in enumerate(reader):
-        if not fields or len(fields) > width:
+        if not fields:
             continue
+        surplus = None
+        if len(fields) > width:
+            if not keep_surplus:
+                continue
+            surplus = ",".join(fields[width:])
         yield tuple(
-            (fields[p] or None) if p is not None and p < len(fields) else None for p in positions
+            surplus if keep_surplus and c == OVERFLOW
+            else (fields[p] or None) if p is not None and p < width and p < len(fields)
+            else None
+            for c, p in zip(columns, positions)
         ) + (line_no,)
 
 
