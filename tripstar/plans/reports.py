@@ -106,10 +106,15 @@ FROM kept GROUP BY pickup_day_of_week, pickup_hour
 """
 
 
-def _share(count_col: str) -> F.Column:
-    """A group's share of all rows of a small aggregated table."""
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.col(count_col) / F.sum(count_col).over(everything)
+def _share(groups: DataFrame, count_col: str) -> F.Column:
+    """A group's share of the total over all groups.
+
+    The total is a scalar subquery over the same aggregate: Spark reuses the
+    aggregate's shuffle and sums its per-partition partial results, so no
+    task ever holds all groups.
+    """
+    total = groups.select(F.sum(count_col)).scalar()
+    return F.col(count_col) / total
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +126,8 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("fare_amount").alias("avg_fare"),
         F.avg("tip_amount").alias("avg_tip"),
     )
-    # One row per payment code: the share's window runs over that small table.
     return per_code.select(
-        "payment_type", "trips", _share("trips").alias("trip_share"),
+        "payment_type", "trips", _share(per_code, "trips").alias("trip_share"),
         "total_fare", "avg_fare", "avg_tip",
     )
 
@@ -168,7 +172,8 @@ def zone_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     zones, small = zone_lookup(spark, data_dir)
     named = per_zone.join(F.broadcast(zones) if small else zones, "location_id", "left")
     return named.select(
-        "location_id", "borough", "zone_name", "trips", _share("trips").alias("share"), "avg_fare"
+        "location_id", "borough", "zone_name", "trips", _share(per_zone, "trips").alias("share"),
+        "avg_fare",
     )
 
 
@@ -500,7 +505,8 @@ def passenger_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("trip_distance").alias("avg_distance"),
     )
     return per_count.select(
-        "passenger_count", "trips", _share("trips").alias("share"), "avg_fare", "avg_distance"
+        "passenger_count", "trips", _share(per_count, "trips").alias("share"), "avg_fare",
+        "avg_distance",
     )
 
 
