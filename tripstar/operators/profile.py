@@ -65,9 +65,14 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     value_col: str = "value",
     extra_aggs: Sequence[Column] = (),
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
+    ``max_groups`` is a bound on the number of groups that holds by
+    construction (24 hours, a fixed feature list); without it the groups are
+    counted before deciding how to join the wanted positions.
+
     Returns ``group_cols``, ``n`` (non-NULL values), one column ``q_<i>`` per
     probability (in the given order) and any ``extra_aggs``, which are
     computed per group over the same rows (NULL values included), so callers
@@ -106,7 +111,7 @@ def exact_quantiles(
         .select(*groups, "_w.*")
     )
     # Two rows per group and probability; broadcast when that is small.
-    n_wanted = stats.count() * len(ends)
+    n_wanted = (max_groups if max_groups is not None else stats.count()) * len(ends)
     side = F.broadcast(wanted) if n_wanted <= SMALL_TABLE_ROWS else wanted
     picked = positioned.select("_pos", "_v").join(side, "_pos")
     per_q = (
@@ -137,6 +142,7 @@ def feature_describe(trips: DataFrame, features: Sequence[str] = DESCRIBE_FEATUR
         long_values(trips, features),
         QUARTILES,
         ["feature"],
+        max_groups=len(features),
         extra_aggs=[
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("std"),

@@ -85,6 +85,7 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         kept.select(*keys, F.col("trip_duration_minutes").alias("value"), "speed_mph"),
         [0.5],
         keys,
+        max_groups=7 * 24,  # weekday x hour
         extra_aggs=[
             F.count(F.lit(1)).alias("trips"),
             F.avg("value").alias("avg_duration_minutes"),
@@ -257,6 +258,7 @@ def hourly_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         kept.select("pickup_hour", F.col("speed_mph").alias("value")),
         [0.5, 0.9],
         ["pickup_hour"],
+        max_groups=24,
         extra_aggs=[F.count(F.lit(1)).alias("trips")],
     )
     return q.select(
