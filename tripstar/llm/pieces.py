@@ -24,7 +24,7 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 WHITE = frozenset(c for c in map(chr, range(0x3001)) if c.isspace() or regex.match(r"\s", c))
 
 #: Distinct words a Python worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 def split(string: str) -> list[str]:
@@ -58,16 +58,15 @@ class PieceEncoder:
         ids = dict(zip(matches, self._encode(matches), strict=True))
         return [ids[ms[0]] if len(ms) == 1 else b"".join([ids[m] for m in ms]) for ms in cut]
 
-    def _learn(self, texts: pa.Array) -> None:
+    def _learn(self, texts: list[str]) -> None:
         """Encode the words of ``texts`` that are not known yet, all in one call."""
         inner: set[str] = set()
         first: set[str] = set()
-        for part in slices(texts):
-            for text in part:
-                head, *words = text.split(" ")
-                first.add(head)
-                inner.update(words)
-            inner.difference_update(self._inner)
+        for text in texts:
+            head, *words = text.split(" ")
+            first.add(head)
+            inner.update(words)
+        inner.difference_update(self._inner)
         first.difference_update(self._first)
         self._inner.update((w, None) for w in inner if w[0] in WHITE or w[-1] in WHITE)
         self._first.update((w, None) for w in first if w[-1] in WHITE)
@@ -78,23 +77,24 @@ class PieceEncoder:
         self._inner.update(zip(inner_words, ids))
         self._first.update(zip(first_words, ids[len(inner_words) :]))
 
-    def encode_column(self, texts: pa.Array) -> list[bytes]:
-        """Packed ids of every text; null counts as empty."""
+    def _encode_part(self, texts: list[str]) -> list[bytes]:
+        if len(self._inner) + len(self._first) > CACHED_WORDS:
+            self._forget()
         self._learn(texts)
-        out: list[bytes] = []
+        known, out = self._inner, []
         odd: dict[int, str] = {}
-        known = self._inner
-        for part in slices(texts):
-            for text in part:
-                head, *words = text.split(" ")
-                try:
-                    out.append(self._first[head] + b"".join([known[w] for w in words]))
-                except TypeError:  # a None: white space beside a space
-                    odd[len(out)] = text
-                    out.append(b"")
+        for text in texts:
+            head, *words = text.split(" ")
+            try:
+                out.append(self._first[head] + b"".join([known[w] for w in words]))
+            except TypeError:  # a None: white space beside a space
+                odd[len(out)] = text
+                out.append(b"")
         if odd:
             for i, ids in zip(odd, self._encode_all(list(odd.values())), strict=True):
                 out[i] = ids
-        if len(self._inner) + len(self._first) > CACHED_WORDS:
-            self._forget()
         return out
+
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of every text; null counts as empty."""
+        return [ids for part in slices(texts) for ids in self._encode_part(part)]
