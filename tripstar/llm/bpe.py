@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.llm.pieces import PieceEncoder
-from tripstar.llm.tables import add_columns, read_corpus
+from tripstar.llm.tables import add_columns, read_corpus, slices
 
 #: Rank of a pair that never merges; also stands for the token before or after a word.
 NEVER = 1 << 30
@@ -256,10 +256,16 @@ def encoding_digests(spark: SparkSession, data_dir: str, ranks_path: str | None
     ids), decoded_sha256 (of the decoded bytes, which are the text's UTF-8).
     """
     path = ranks_path or default_ranks()
-    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, path).drop("text"), path).select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    def digests(texts: pa.Array) -> list[pa.Array]:
+        vocabulary, encoder = _load(path)
+        rows = []
+        for part in slices(texts):  # ids and decoded bytes of one slice at a time
+            for ids in encoder.encode_column(pa.array(part, pa.string())):
+                decoded = vocabulary.decode(ids)
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        counts, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())
+        return [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+
+    added = [T.StructField("n_tokens", T.LongType()), *(T.StructField(n, T.StringType()) for n in ("ids_sha256", "decoded_sha256"))]
+    return add_columns(read_corpus(spark, data_dir, "documents"), "text", digests, added, keep=["doc_id"])

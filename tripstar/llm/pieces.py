@@ -24,7 +24,7 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 WHITE = frozenset(c for c in map(chr, range(0x3001)) if c.isspace() or regex.match(r"\s", c))
 
 #: Distinct words a Python worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 def split(string: str) -> list[str]:
@@ -54,8 +54,16 @@ class PieceEncoder:
 
     def _encode_all(self, strings: list[str]) -> list[bytes]:
         cut = [split(s) for s in strings]
-        matches = list(set(chain.from_iterable(cut)))
-        ids = dict(zip(matches, self._encode(matches), strict=True))
+        ids: dict[str, bytes] = {}
+        fresh = []
+        for match in set(chain.from_iterable(cut)):
+            known = self._inner.get(match[1:]) if match[0] == " " else None
+            if known is None:
+                fresh.append(match)
+            else:
+                ids[match] = known
+        ids.update(zip(fresh, self._encode(fresh), strict=True))
+        self._inner.update((m[1:], ids[m]) for m in fresh if m[0] == " " and m[1:].isalpha())
         return [ids[ms[0]] if len(ms) == 1 else b"".join([ids[m] for m in ms]) for ms in cut]
 
     def _learn(self, texts: list[str]) -> None:
