@@ -99,3 +99,31 @@ def test_stream_resumes_after_a_stop_without_loss_or_duplicates(spark, sf0001, t
     batch = tp.kept_trips(_batch_landed(spark, str(source)))
     ok, bad = same_rows(_rows(streamed), _rows(batch))
     assert ok, bad
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    source = tmp_path / "feed"
+    spark.read.parquet(f"{sf0001}/trip_records.parquet").repartition(4).write.parquet(f"{source}/trip_records.parquet")
+    out = str(tmp_path / "out")
+    st.clean_trips_stream(spark, str(source), out, str(tmp_path / "ckpt"), files_per_batch=1)
+    expected = tp.feed_kept_trips(spark, str(source))
+    assert spark.read.parquet(out).count() == expected.count() > 0
+
+
+def test_clock_errors_do_not_move_the_watermark(spark, tmp_path):
+    # Made-up lines: one pickup is dated decades after its page was requested.
+    base = dict.fromkeys(TRIP_RECORDS.fieldNames())
+    base |= {"fare_amount": "10", "trip_distance": "2", "vendorid": 1, "payment_type": 1, "total_amount": 12.0}
+    times = [("2019-01-07 08:00:00", 1), ("2041-01-01 00:00:00", 1), ("2019-01-07 09:00:00", 2), ("2019-01-07 10:00:00", 3)]
+    for i, (pickup, page) in enumerate(times):
+        row = base | {
+            "record_id": i, "page_id": page, "tpep_pickup_datetime": pickup,
+            "tpep_dropoff_datetime": pickup.replace(":00:00", ":10:00"),
+        }
+        file = tmp_path / f"trip_records-{i}.parquet"
+        spark.createDataFrame([row], TRIP_RECORDS).coalesce(1).write.parquet(str(file))
+    fetches = spark.sql("SELECT id AS page_id, TIMESTAMP_NTZ '2020-01-04 12:00:00' AS started_at FROM range(1, 4)")
+    out = str(tmp_path / "out")
+    st.hourly_counts_watermarked_stream(spark, str(tmp_path), out, str(tmp_path / "ckpt"), files_per_batch=1, fetches=fetches)
+    counted = {str(r.window_start): r.trips for r in st.latest_window_counts(spark, out).collect()}
+    assert counted == {f"2019-01-07 {h}:00:00": 1 for h in ("08", "09", "10")}

@@ -40,8 +40,9 @@ def land_remote_pages(
     """Fetch feed pages across executors and land each page's lines once.
 
     The fetched lines are written to ``target`` (replacing it) and read back,
-    so downstream steps never fetch again; a rerun replaces the table.
+    so downstream steps never fetch again; a rerun replaces the table.  Lines that a page
+    or a repeated landing holds more than once are landed once.
     """
-    pages = read_pages(spark, urls, schema, attempts, timeout, retry_on)
+    pages = read_pages(spark, urls, schema, attempts, timeout, retry_on).distinct()
     write_table(pages, target)
     return spark.read.parquet(target)

@@ -307,7 +307,9 @@ def build_star_schema(
     ``raws`` maps a feed name to its raw lines; kept trips of all feeds are
     combined by column name (missing columns NULL) before keying.  Nothing is
     written when fewer than ``min_lines`` lines land in total, and no star
-    table is written when the strict pickup check fails.
+    table is written when the strict pickup check fails.  The rule funnel of each feed,
+    the feature summary and the star row counts are written beside the star, under
+    ``reports``, replacing those of an earlier build.
     """
     config = config or PipelineConfig()
     landed_frames, landing = _land_all(raws, config)
@@ -349,12 +351,16 @@ def build_star_schema(
     dt, dp = _dimensions(kept, kept_groups, config)
     counted = write_star(kept, dt, dp, target, config.join)
     paths.update({t: f"{target}/{t}" for t in STAR_TABLES})
-    # The reports are small DataFrames over the written profile tables.
+    reports = {f"rule_funnel_{name}": funnel for name, funnel in funnels.items()}
+    reports |= {"feature_summary": summary, "star_counts": _counts_frame(spark, counted)}
+    for name, report in reports.items():
+        paths[name] = f"{target}/reports/{name}"
+        write_table(report, paths[name])
     return StarBuild(
         landing=landing,
-        funnels=funnels,
-        feature_summary=summary,
-        star_counts=_counts_frame(spark, counted),
+        funnels={name: spark.read.parquet(paths[f"rule_funnel_{name}"]) for name in funnels},
+        feature_summary=spark.read.parquet(paths["feature_summary"]),
+        star_counts=spark.read.parquet(paths["star_counts"]),
         fact=spark.read.parquet(paths["fact_trips"]),
         paths=paths,
         feature_describe=feature_describe(kept) if config.describe else None,

@@ -2,8 +2,8 @@
 
 A feed folder holds one Parquet table per name (``trip_records``,
 ``legacy_trip_records``, ``feed_fetches``, ``taxi_zones``).  Tables are read
-with their declared schema, so a file whose columns drift fails at the scan
-instead of producing wrong numbers downstream.
+with their declared types.  A declared column that the files do not have is left
+out, so jobs notice that it is missing instead of working on nulls.
 """
 
 from __future__ import annotations
@@ -64,8 +64,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one feed table from a folder, with its declared schema when known."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    """Read one feed table from a folder: its declared columns, as far as the files have them."""
+    path = table_path(data_dir, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    declared = [f for f in SCHEMAS[name].fields if f.name.lower() in present]
+    return spark.read.schema(T.StructType(declared)).parquet(path)

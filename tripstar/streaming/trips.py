@@ -25,7 +25,7 @@ from tripstar.functions.values import instant_as_wallclock, to_wallclock, wallcl
 from tripstar.operators import rules
 from tripstar.plans import trips as tp
 from tripstar.session import job_dir
-from tripstar.sources.tables import SCHEMAS
+from tripstar.sources.tables import SCHEMAS, read_table
 
 
 def read_line_stream(
@@ -34,14 +34,11 @@ def read_line_stream(
     table: str = tp.CURRENT,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream of raw lines from Parquet files named ``<table>*.parquet`` in ``folder``."""
-    reader = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-    )
+    """Stream of raw lines from ``<table>*.parquet`` in ``folder``: files or folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def landed_stream(lines: DataFrame) -> DataFrame:
@@ -162,17 +159,28 @@ def hourly_counts_watermarked_stream(
     table: str = tp.CURRENT,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    fetches: DataFrame | None = None,
 ):
     """Kept trips per one-hour pickup window, dropping lines behind the watermark.
 
     The watermark trails the newest pickup seen by ``lateness``; lines older
     than it are dropped and their windows' state is released, so state stays
     bounded.  Repeat landings are dropped within the same watermark.
+
+    With ``fetches`` (the request log), lines whose pickup is later than the last
+    request for their page are left out: no trip can start after it was delivered, and
+    one such clock error would move the watermark past all real trips.
     """
     lines = read_line_stream(spark, source, table, files_per_batch).where(F.col("overflow").isNull())
     timed = lines.withColumn(
         "_event_ts", wallclock_as_instant(to_wallclock(F.col("tpep_pickup_datetime")))
     )
+    if fetches is not None:
+        asked = fetches.groupBy("page_id").agg(F.max("started_at").alias("_asked"))
+        asked = asked.select("page_id", wallclock_as_instant(F.col("_asked")).alias("_asked"))
+        timed = timed.join(asked, "page_id", "left").where(
+            F.col("_asked").isNull() | F.col("_event_ts").isNull() | (F.col("_event_ts") <= F.col("_asked"))
+        ).drop("_asked")
     landed = timed.withWatermark("_event_ts", lateness).dropDuplicatesWithinWatermark()
     kept = rules.assess_lines(landed).where(F.col(rules.STEP) == rules.KEPT_STEP)
     counts = kept.groupBy(F.window("_event_ts", "1 hour")).agg(F.count(F.lit(1)).alias("trips"))
@@ -229,7 +237,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept trips per pickup hour window from a stream that drops lines behind its watermark."""
     out, ckpt = _paths(spark, "stream_hourly_counts_watermarked", data_dir)
-    hourly_counts_watermarked_stream(spark, data_dir, out, ckpt)
+    fetches = read_table(spark, data_dir, "feed_fetches")
+    hourly_counts_watermarked_stream(spark, data_dir, out, ckpt, fetches=fetches)
     return latest_window_counts(spark, out)
 
 
