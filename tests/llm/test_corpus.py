@@ -38,13 +38,52 @@ def test_connected_follows_long_chains(spark):
     assert roots == {i: 0 for i in range(51)} | {100: 100, 101: 100}
 
 
-def test_near_fingerprints_finds_all_within_the_radius(spark):
+def families(items, near):
+    """Smallest member of each item's family, by brute force over all pairs."""
+    root = {i: i for i in items}
+    for a in items:
+        for b in items:
+            if a < b and root[a] != root[b] and near(a, b):
+                low, high = sorted((root[a], root[b]))
+                root.update((i, low) for i, r in root.items() if r == high)
+    return root
+
+
+def test_fingerprint_families_lose_no_link(spark):
     rng = random.Random(13)
-    prints = [rng.getrandbits(63) for _ in range(30)]
-    prints += [p ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for p in prints]
-    found = fingerprints.near_fingerprints(spark.createDataFrame([(p,) for p in prints], "p long")).collect()
-    expected = {(a, b) for a in set(prints) for b in set(prints) if a < b and (a ^ b).bit_count() <= 3}
-    assert {(r.a, r.b) for r in found} == expected
+    flip = lambda p, n: p ^ sum(1 << i for i in rng.sample(range(63), n))
+    prints = {rng.getrandbits(63) for _ in range(30)}
+    prints |= {flip(p, 3) for p in prints}
+    crowd = rng.getrandbits(63)  # many that share blocks, most of them more than three bits apart
+    prints |= {flip(crowd, rng.randint(1, 5)) for _ in range(300)}
+    found = {r.item: r.root for r in fingerprints.fingerprint_families(spark.createDataFrame([(p,) for p in prints], "p long")).collect()}
+    expected = families(prints, lambda a, b: (a ^ b).bit_count() <= 3)
+    assert {p: found.get(p, p) for p in prints} == expected
+
+
+def test_edited_copies_far_from_the_original_keep_their_links(spark):
+    """Made-up copies of one text: a crowd near it, and chains of copies that lead away from it."""
+    rng = random.Random(17)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5))
+    origin = [word() for _ in range(150)]
+
+    def edited(words, n):
+        words = list(words)
+        for i in rng.sample(range(150), n):
+            words[i] = word()
+        return words
+
+    texts = [edited(origin, rng.randint(0, 6)) for _ in range(120)]
+    for _ in range(12):
+        step = edited(origin, 5)
+        for _ in range(3):
+            step = edited(step, 3)
+            texts.append(step)
+    shingles = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    expected = families(range(len(texts)), lambda a, b: len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert found == expected
 
 
 def test_each_text_is_compared_with_the_next_one(spark):

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.bands import across, band_members, candidate_pairs, unsettled
 from tripstar.llm.groups import connected
-from tripstar.llm.near_duplicates import candidate_pairs
 from tripstar.llm.tables import read_corpus, ship_package
 from tripstar.llm.words import shingle_hashes
 from tripstar.session import materialize
@@ -59,13 +59,8 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(np.pi / BITS) * apart)).cast("double")
 
 
-def near_fingerprints(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that differ in at most ``radius`` bits.
-
-    ``prints`` has one column of 64-bit fingerprints.  Where very many share a table
-    entry they are linked through its hubs instead of all with all.
-    """
-    value = F.col(prints.columns[0])
+def block_tables(value: Column, radius: int, blocks: int) -> Column:
+    """The keys of a fingerprint in the tables for every choice of ``blocks - radius`` blocks."""
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:])]
     keys = []
@@ -73,8 +68,29 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS, blocks: int = BLO
         mask = sum(chosen)
         mask -= (1 << BITS) if mask >= 1 << (BITS - 1) else 0
         keys.append(F.xxhash64(F.lit(number), value.bitwiseAND(F.lit(mask).cast("long"))))
-    tables = prints.where(value.isNotNull()).distinct().select(value.alias("copy"), F.array(*keys).alias("band"))
-    return candidate_pairs(tables).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
+    return F.array(*keys)
+
+
+def fingerprint_families(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+    """(item, root) of the fingerprints with another one within ``radius`` bits; the root is the family's smallest.
+
+    ``prints`` has one column of 64-bit fingerprints; null ones are left out.  A family joins
+    all that are linked by such steps.  Where very many share a table entry and stay apart,
+    they are searched again in tables of more and smaller blocks, whose entries few share.
+    """
+    value = F.col(prints.columns[0])
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
+
+    distinct = prints.where(value.isNotNull()).distinct()
+    members = band_members(distinct.select(value.alias("copy"), block_tables(value, radius, blocks).alias("band")))
+    roots = connected(near(candidate_pairs(members)))
+    left = unsettled(members, roots)
+    if left.isEmpty():
+        return roots
+    finer = left.withColumn("key", F.explode(block_tables(F.col("copy"), radius, blocks + radius)))
+    return connected(roots.select(F.col("item").alias("a"), F.col("root").alias("b")).union(near(across(finer))))
 
 
 SCHEMA = "doc_id long, n_chars long, edited_sha256 string, own long, edited long, following long"
@@ -149,7 +165,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     this one by steps of at most RADIUS bits).
     """
     compared = compare_with_next(read_corpus(spark, data_dir, "documents"))
-    families = connected(near_fingerprints(compared.select("own")))
+    families = fingerprint_families(compared.select("own"))
 
     def shown(fingerprint: Column) -> Column:
         return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))

@@ -5,6 +5,10 @@ they occur: each shingle sends out marks at exponential times, the faster the he
 is, to random places of the signature, and a place keeps the first mark it gets.  Two
 texts agree in a place with the probability that is their weighted similarity.  Texts
 that agree in a whole band of places are compared by their shingles themselves.
+
+In bands that very many texts share, each is compared with two of them only.  Texts that
+stay apart there go through an exact search: of two similar shingle sets, the rarest
+shingles of one and those of the other always have one in common.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstar.llm.bands import across, band_members, candidate_pairs, unsettled
 from tripstar.llm.groups import connected
 from tripstar.llm.tables import add_columns, fresh_name, read_corpus, slices
 from tripstar.llm.urls import in_filter
@@ -25,8 +30,8 @@ from tripstar.session import materialize
 SIMILARITY = 0.8
 #: Bands and places in each: a pair of similarity 0.8 shares a band with probability 0.9999.
 BANDS, ROWS = 24, 5
-#: In bands shared by more texts than this, each text is compared with the band's hubs.
-SMALL_BAND = 16
+#: Counters of the sketch that says how common a shingle is.
+COUNTERS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,43 +90,21 @@ def _shingle_sets(texts: pa.Array) -> list[pa.Array]:
     return [_lists(np.concatenate(values), np.concatenate(counts), pa.int32())]
 
 
-def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a band; ``banded`` has ``copy`` and ``band`` keys.
-
-    A band shared by few texts gives all their pairs.  In a larger one every text is
-    paired with two hubs of the band, chosen by how many others they meet in all bands: in
-    a family of edited copies these are the original and those nearest to it.
-    """
-    entries = banded.select("copy", F.explode("band").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(entries.join(shared, "band"), "band_members")
-    small = members.where(F.col("n") <= SMALL_BAND).select("band", "copy")
-    pairs = small.withColumnRenamed("copy", "a").join(small.withColumnRenamed("copy", "b"), "band").where("a < b").select("a", "b")
-    met = members.groupBy("copy").agg(F.sum("n").alias("met"))
-    large = members.where(F.col("n") > SMALL_BAND).join(met, "copy")
-    luck = 1 + F.pmod(F.xxhash64("band", "copy"), F.lit(1000)) / 1000  # another hub in each band
-    hubs = large.groupBy("band").agg(
-        F.max(F.struct("met", "copy"))["copy"].alias("hub"),
-        F.max(F.struct((F.col("met") * luck).alias("met"), "copy"))["copy"].alias("other"),
-    )
-    starred = large.select("band", F.col("copy").alias("a")).join(
-        hubs.select("band", F.explode(F.array_distinct(F.array("hub", "other"))).alias("b")), "band"
-    )
-    starred = starred.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.union(starred).distinct()
-
-
-def similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets reach ``similarity`` (intersection by union).
+def paired_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(copy, held): the shingle sets of all texts in ``pairs`` (a, b); ``texts`` has ``copy`` and ``text``.
 
-    ``texts`` has ``copy`` and ``text``.  Only texts in a pair are cut into shingles: a
-    Bloom filter of fixed size finds them without moving the others.
+    Only texts in a pair are cut into shingles: a Bloom filter of fixed size finds them
+    without moving the others.
     """
     wanted = pairs.select(F.col("a").alias("copy")).union(pairs.select("b")).distinct()
     sets = add_columns(
         in_filter(texts, F.col("copy"), wanted), "text", _shingle_sets, [T.StructField("held", T.ArrayType(T.IntegerType()))], keep=["copy"]
     ).dropDuplicates(["copy"])
-    sets = materialize(sets, "shingle_sets")
+    return materialize(sets, "shingle_sets")
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle ``sets`` reach ``similarity`` (intersection by union)."""
     joined = pairs.join(sets.select(F.col("copy").alias("a"), F.col("held").alias("held_a")), "a").join(
         sets.select(F.col("copy").alias("b"), F.col("held").alias("held_b")), "b"
     )
@@ -130,6 +113,46 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILA
     return joined.where(both >= F.lit(similarity) * union).select("a", "b")
 
 
+def rarest_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Replace ``held`` of each set by ``key``, one row for each of its rarest shingles.
+
+    Two sets that reach ``similarity`` share at least one of these.  Rare means a low
+    counter in a sketch of fixed size; any order common to all sets keeps the result whole.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1))
+    counts = sets.select(F.explode("held").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    sketch = np.zeros(COUNTERS, np.int64)
+    sketch[counts["slot"].to_numpy()] = counts["count"].to_numpy()
+
+    def rarest(held: pa.Array) -> list[pa.Array]:
+        values, sizes = [np.empty(0, np.int32)], []
+        for shingles in held:
+            shingles = shingles.values.to_numpy()
+            order = np.lexsort((shingles, sketch[shingles & (COUNTERS - 1)]))
+            # All but as many as any similar set must share, and one more.
+            values.append(shingles[order[: len(order) - int(np.ceil(similarity * len(order) - 1e-9)) + 1]])
+            sizes.append(len(values[-1]))
+        return [_lists(np.concatenate(values), np.array(sizes, np.int64), pa.int32())]
+
+    kept = [c for c in sets.columns if c != "held"]
+    keyed = add_columns(sets, "held", rarest, [T.StructField("keys", T.ArrayType(T.IntegerType()))], keep=kept)
+    return keyed.select(*kept, F.explode("keys").alias("key"))
+
+
+def linked_texts(texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """(item, root) of all texts that are similar to another; ``banded`` has their ``band`` keys."""
+    members = band_members(banded)
+    pairs = materialize(candidate_pairs(members), "candidate_pairs")
+    sets = paired_sets(texts, pairs)
+    roots = connected(similar_pairs(sets, pairs))
+    left = unsettled(members, roots)
+    if left.isEmpty():
+        return roots
+    further = materialize(across(rarest_shingles(left.join(sets, "copy"))), "further_pairs")
+    links = similar_pairs(sets, further)
+    return connected(roots.select(F.col("item").alias("a"), F.col("root").alias("b")).union(links))
+
+
 def duplicate_classes(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, copy, class_id, class_size) of every row: exact and near copies share a class.
 
@@ -142,8 +165,7 @@ def duplicate_classes(df: DataFrame, text: str = "text", doc_id: str = "doc_id")
     banded = add_columns(
         texts.where(F.trim("text") != ""), "text", _bands, [T.StructField("band", T.ArrayType(T.LongType()))], keep=["copy"]
     ).dropDuplicates(["copy"])
-    pairs = materialize(candidate_pairs(banded), "candidate_pairs")
-    roots = connected(similar_pairs(texts.select("copy", "text"), pairs))
+    roots = linked_texts(texts.select("copy", "text"), banded)
     rows = (
         texts.select("doc_id", "copy")
         .join(roots.withColumnRenamed("item", "copy"), "copy", "left")
