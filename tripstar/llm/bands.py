@@ -8,7 +8,9 @@ links to items of other groups.  Links inside a group would change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.session import materialize
@@ -66,12 +68,15 @@ def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(found, "unsettled")
 
 
-def across(keyed: DataFrame) -> DataFrame:
+def across(keyed: DataFrame, outline: str, near: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs (a, b), a < b, of items from different groups that share a key; one of them is outside.
 
-    ``keyed`` has ``copy``, ``root``, ``outside`` and ``key``.
+    ``keyed`` has ``copy``, ``root``, ``outside``, ``key`` and the column ``outline``, from
+    which ``near`` tells whether two items can be linked at all.
     """
-    one = keyed.where("outside").select("key", F.col("copy").alias("x"), F.col("root").alias("root_x"))
-    other = keyed.select("key", F.col("copy").alias("y"), F.col("root").alias("root_y"))
-    pairs = one.join(other, "key").where("root_x != root_y")
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(f"{c}_{side}") for c in ("key", "copy", "root")), F.col(outline).alias(side))
+
+    x, y = named(keyed.where("outside"), "x"), named(keyed, "y")
+    pairs = x.join(y, (F.col("key_x") == F.col("key_y")) & (F.col("root_x") != F.col("root_y")) & near(F.col("x"), F.col("y")))
+    return pairs.select(F.least("copy_x", "copy_y").alias("a"), F.greatest("copy_x", "copy_y").alias("b")).distinct()

@@ -80,17 +80,17 @@ def fingerprint_families(prints: DataFrame, radius: int = RADIUS, blocks: int =
     """
     value = F.col(prints.columns[0])
 
-    def near(pairs: DataFrame) -> DataFrame:
-        return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
+    def near(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= radius
 
     distinct = prints.where(value.isNotNull()).distinct()
     members = band_members(distinct.select(value.alias("copy"), block_tables(value, radius, blocks).alias("band")))
-    roots = connected(near(candidate_pairs(members)))
+    roots = connected(candidate_pairs(members).where(near(F.col("a"), F.col("b"))))
     left = unsettled(members, roots)
     if left.isEmpty():
         return roots
     finer = left.withColumn("key", F.explode(block_tables(F.col("copy"), radius, blocks + radius)))
-    return connected(roots.select(F.col("item").alias("a"), F.col("root").alias("b")).union(near(across(finer))))
+    return connected(roots.select(F.col("item").alias("a"), F.col("root").alias("b")).union(across(finer, "copy", near)))
 
 
 SCHEMA = "doc_id long, n_chars long, edited_sha256 string, own long, edited long, following long"

@@ -21,7 +21,6 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = open_links.union(open_links.select("b", "a"))
         hooks = both.groupBy("a").agg(F.min("b").alias("b")).where("b < a")
-        hooks = materialize(hooks, "hooks")
         # One more step: where the hook leads to a root that is itself hooked.
         further = hooks.select(F.col("a").alias("b"), F.col("b").alias("c"))
         hooks = materialize(hooks.join(further, "b", "left").select("a", F.coalesce("c", "b").alias("b")), "hooks")

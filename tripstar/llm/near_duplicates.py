@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Counters of the sketch that says how common a shingle is.
 COUNTERS = 1 << 20
+#: Parts of a set's outline, which says for each part whether the set has an odd number of its shingles.
+PARTS = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,10 +116,11 @@ def similar_pairs(sets: DataFrame, pairs: DataFrame, similarity: float = SIMILAR
 
 
 def rarest_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Replace ``held`` of each set by ``key``, one row for each of its rarest shingles.
+    """Replace ``held`` of each set by ``key``, one row for each of its rarest shingles, and its ``outline``.
 
     Two sets that reach ``similarity`` share at least one of these.  Rare means a low
     counter in a sketch of fixed size; any order common to all sets keeps the result whole.
+    The outline holds the set's size and its parities, packed into longs.
     """
     slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1))
     counts = sets.select(F.explode("held").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
@@ -125,18 +128,27 @@ def rarest_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sketch[counts["slot"].to_numpy()] = counts["count"].to_numpy()
 
     def rarest(held: pa.Array) -> list[pa.Array]:
-        values, sizes = [np.empty(0, np.int32)], []
+        values, sizes, outlines = [np.empty(0, np.int32)], [], [np.empty(0, np.int64)]
         for shingles in held:
             shingles = shingles.values.to_numpy()
+            odd = np.bincount(shingles.view(np.uint32) >> 23, minlength=PARTS) & 1
+            outlines += [np.array([len(shingles)]), np.packbits(odd.astype(np.uint8)).view(np.int64)]
             order = np.lexsort((shingles, sketch[shingles & (COUNTERS - 1)]))
             # All but as many as any similar set must share, and one more.
             values.append(shingles[order[: len(order) - int(np.ceil(similarity * len(order) - 1e-9)) + 1]])
             sizes.append(len(values[-1]))
-        return [_lists(np.concatenate(values), np.array(sizes, np.int64), pa.int32())]
+        words = np.full(len(sizes), 1 + PARTS // 64)
+        return [_lists(np.concatenate(values), np.array(sizes, np.int64), pa.int32()), _lists(np.concatenate(outlines), words, pa.int64())]
 
     kept = [c for c in sets.columns if c != "held"]
-    keyed = add_columns(sets, "held", rarest, [T.StructField("keys", T.ArrayType(T.IntegerType()))], keep=kept)
-    return keyed.select(*kept, F.explode("keys").alias("key"))
+    added = [T.StructField("keys", T.ArrayType(T.IntegerType())), T.StructField("outline", T.ArrayType(T.LongType()))]
+    return add_columns(sets, "held", rarest, added, keep=kept).select(*kept, "outline", F.explode("keys").alias("key"))
+
+
+def can_be_similar(x: Column, y: Column, similarity: float = SIMILARITY) -> Column:
+    """Whether the outlines leave room for ``similarity``: sets differ in a shingle at least wherever parities do."""
+    apart = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(1, 1 + PARTS // 64)), F.lit(0))
+    return apart <= (1 - similarity) / (1 + similarity) * (x[0] + y[0]) + 1e-6
 
 
 def linked_texts(texts: DataFrame, banded: DataFrame) -> DataFrame:
@@ -148,7 +160,7 @@ def linked_texts(texts: DataFrame, banded: DataFrame) -> DataFrame:
     left = unsettled(members, roots)
     if left.isEmpty():
         return roots
-    further = materialize(across(rarest_shingles(left.join(sets, "copy"))), "further_pairs")
+    further = materialize(across(rarest_shingles(left.join(sets, "copy")), "outline", can_be_similar), "further_pairs")
     links = similar_pairs(sets, further)
     return connected(roots.select(F.col("item").alias("a"), F.col("root").alias("b")).union(links))
 
