@@ -9,7 +9,8 @@ These helpers give the same answers for tables of any size:
   written once to the shared folder so both passes below see the same
   partitioning.  Per-partition row counts (one row per partition) give each
   partition's offset.
-* :func:`with_exclusive_running_max` is the same scan with ``max``.
+* :func:`with_exclusive_running_max` and :func:`with_exclusive_running_sum` are the
+  same scan with ``max`` and ``sum``.
 * :func:`number_rows` picks a single-task window when a table's checked size
   allows it and the distributed numbering otherwise.
 """
@@ -32,17 +33,19 @@ _SPREAD = "_order_spread"
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
 
-def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _sorted_and_tagged(df: DataFrame, order: Sequence[Column], unique: bool = False) -> DataFrame:
     """Range-sort ``df`` and tag each row with (partition << 33 | index in partition).
 
     The tagged rows are written once, so every later pass sees the same
     partition boundaries; the tag itself carries the order, so the order in
-    which the written files are read back does not matter.
+    which the written files are read back does not matter.  ``unique`` tells
+    that no two rows tie in the order.
     """
-    # A unique last sort key lets the range partitioner split a value shared
-    # by many rows (a hot key) across partitions; ties are ordered arbitrarily.
-    spread = df.withColumn(_SPREAD, F.monotonically_increasing_id())
-    full_order = [*order, F.col(_SPREAD).asc()]
+    # Without ties, a task that runs again puts every row where it was before.
+    # Otherwise a unique last sort key lets the range partitioner split a value
+    # shared by many rows (a hot key); ties are ordered arbitrarily.
+    spread = df.withColumn(_SPREAD, F.lit(0) if unique else F.monotonically_increasing_id())
+    full_order = [*order] if unique else [*order, F.col(_SPREAD).asc()]
     tagged = (
         spread.repartitionByRange(*full_order)
         .sortWithinPartitions(*full_order)
@@ -92,7 +95,7 @@ def with_exclusive_running_max(
 
     ``order_col`` must be unique.  The first row gets NULL.
     """
-    tagged = _sorted_and_tagged(df, [F.col(order_col).asc()])
+    tagged = _sorted_and_tagged(df, [F.col(order_col).asc()], unique=True)
     part_max = tagged.groupBy(_PART).agg(F.max(value_col).alias("_part_max"))
     carried = part_max.select(
         _PART,
@@ -112,6 +115,27 @@ def with_exclusive_running_max(
     )
 
 
+def with_exclusive_running_sum(
+    df: DataFrame, order: Sequence[Column], value_col: str, out_col: str
+) -> DataFrame:
+    """Add, for each row, the sum of ``value_col`` over all rows earlier in the order (first: 0).
+
+    No two rows may tie in ``order``.
+    """
+    tagged = _sorted_and_tagged(df, order, unique=True)
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy(_PART).agg(F.sum(value_col).alias("_part_sum"))
+    carried = sums.select(_PART, F.coalesce(F.sum("_part_sum").over(earlier), F.lit(0)).alias("_carry"))
+    inside = F.sum(value_col).over(
+        Window.partitionBy(_PART).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        tagged.join(F.broadcast(carried), _PART)
+        .withColumn(out_col, F.col("_carry") + F.coalesce(inside, F.lit(0)))
+        .drop(_TAG, _PART, "_carry")
+    )
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],

@@ -3,20 +3,22 @@
 Exact quantiles use linear interpolation at position ``(n - 1) * q`` of the
 sorted values (counted from 0), the definition common to pandas and most
 SQL engines.  Spark's exact ``percentile`` aggregate keeps every distinct
-value of a group in one task; here the values are instead range-sorted
-across the cluster, each row gets its global position, and only the two rows
-around each wanted position are picked out.  Approximate quantiles use
+value of a group in one task; here equal values are counted first, the
+distinct ones are range-sorted across the cluster with the number of rows
+before each, and those around each wanted position are picked out.  Approximate quantiles use
 ``percentile_approx`` (a mergeable sketch of bounded size per group).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.operators.ordering import SMALL_TABLE_ROWS, with_global_position
+from tripstar.operators.ordering import with_exclusive_running_sum
 
 SUMMARY_FEATURES = (
     "trip_duration_minutes",
@@ -64,103 +66,92 @@ def exact_quantiles(
     probabilities: Sequence[float],
     group_cols: Sequence[str] = (),
     value_col: str = "value",
-    extra_aggs: Sequence[Column] = (),
-    max_groups: int | None = None,
+    means: Sequence[str] = (),
 ) -> DataFrame:
-    """Exact interpolated quantiles of ``value_col`` per group.
+    """Exact interpolated quantiles and moments of ``value_col`` per group.
 
-    ``max_groups`` is a bound on the number of groups that holds by
-    construction (24 hours, a fixed feature list); without it the groups are
-    counted before deciding how to join the wanted positions.
-
-    Returns ``group_cols``, ``n`` (non-NULL values), one column ``q_<i>`` per
-    probability (in the given order) and any ``extra_aggs``, which are
-    computed per group over the same rows (NULL values included), so callers
-    get their other statistics from this one pass.  Quantiles are NULL for a
-    group without values.
+    Returns ``group_cols``, ``trips`` (all rows), ``n`` (non-NULL values), ``mean``, ``std``
+    (of a sample), ``min``, ``max``, one column ``q_<i>`` per probability (in the given
+    order) and ``mean_<c>`` for each further column ``c`` in ``means``.  Statistics are
+    NULL for a group without values.
     """
     # An ungrouped request is one group under a constant key.
     groups = list(group_cols) or ["_g"]
-    vals = values if group_cols else values.withColumn("_g", F.lit(0))
-    # Callers pass only the columns they need: they are carried through the sort.
-    vals = vals.withColumn("_v", F.col(value_col))
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc_nulls_first()]
-    positioned = with_global_position(vals, order, "_pos")
-
-    stats = positioned.groupBy(*groups).agg(
-        F.min(F.when(F.col("_v").isNotNull(), F.col("_pos"))).alias("_start"),
-        F.count("_v").alias("n"),
-        *extra_aggs,
+    rows = values if group_cols else values.withColumn("_g", F.lit(0))
+    v, count = F.col("_v"), F.col("_rows")
+    counted = rows.groupBy(*groups, F.col(value_col).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in means],
+        *[F.count(c).alias(f"_n_{c}") for c in means],
     )
-    ends = []
-    for i, q in enumerate(probabilities):
-        pos = (F.col("n") - 1) * F.lit(float(q))
-        lo = F.floor(pos).cast("long")
-        for end, offset in (("lo", lo), ("hi", F.ceil(pos).cast("long"))):
-            ends.append(
-                F.struct(
-                    F.lit(i).alias("_qi"),
-                    F.lit(end).alias("_end"),
-                    (F.col("_start") + offset).alias("_pos"),
-                    (pos - lo).alias("_frac"),
-                )
-            )
-    wanted = (
-        stats.where(F.col("n") > 0)
-        .select(*groups, F.explode(F.array(*ends)).alias("_w"))
-        .select(*groups, "_w.*")
+    order = [F.col(c).asc_nulls_first() for c in (*groups, "_v")]
+    placed = with_exclusive_running_sum(counted, order, "_rows", "_before")
+
+    stats = placed.groupBy(*[F.col(g).alias(f"_of_{g}") for g in groups]).agg(
+        F.sum("_rows").alias("trips"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), count)), F.lit(0)).alias("n"),
+        F.min(F.when(v.isNotNull(), F.col("_before"))).alias("_start"),
+        (F.sum(v * count) / F.sum(F.when(v.isNotNull(), count))).alias("mean"),
+        *[(F.sum(f"_sum_{c}") / F.nullif(F.sum(f"_n_{c}"), F.lit(0))).alias(f"mean_{c}") for c in means],
     )
-    # Two rows per group and probability; broadcast when that is small.
-    n_wanted = (max_groups if max_groups is not None else stats.count()) * len(ends)
-    side = F.broadcast(wanted) if n_wanted <= SMALL_TABLE_ROWS else wanted
-    picked = positioned.select("_pos", "_v").join(side, "_pos")
-    per_q = (
-        picked.groupBy(*groups, "_qi", "_frac")
-        .agg(
-            F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_vlo"),
-            F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_vhi"),
-        )
-        .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups])
+    place = F.col("_before") - F.col("_start")  # of the first row with this value, in its group
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((place <= position) & (position < place + count), v))
+
+    picked = []
+    for i, q in enumerate(probabilities):
+        position = (F.col("n") - 1) * F.lit(float(q))
+        picked += [at(F.floor(position)).alias(f"_lo_{i}"), at(F.ceil(position)).alias(f"_hi_{i}")]
+    kept = ["trips", "n", "mean", *[f"mean_{c}" for c in means]]
+    found = placed.join(stats, same).groupBy(*groups).agg(
+        *[F.first(c).alias(c) for c in kept],
+        F.sum(count * (v - F.col("mean")) * (v - F.col("mean"))).alias("_squares"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+        *picked,
     )
-    wide = per_q.groupBy(*groups).pivot("_qi", list(range(len(probabilities)))).agg(F.first("_q"))
-    extra_names = [c for c in stats.columns if c not in (*groups, "_start", "n")]
-    return stats.join(wide, groups, "left").select(
+
+    def quantile(i: int, q: float) -> Column:
+        position = (F.col("n") - 1) * F.lit(float(q))
+        low, high = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
+        return (low + (high - low) * (position - F.floor(position))).alias(f"q_{i}")
+
+    return found.select(
         *group_cols,
-        "n",
-        *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))],
-        *extra_names,
+        *kept,
+        F.when(F.col("n") >= 2, F.sqrt(F.col("_squares") / (F.col("n") - 1))).alias("std"),
+        "min",
+        "max",
+        *[quantile(i, q) for i, q in enumerate(probabilities)],
     )
 
 
+def each_feature(found: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``found`` with a row for every feature; one without values has count 0 and else NULL."""
+    named = found.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return named.join(found, "feature", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
+
+
 def feature_describe(trips: DataFrame, features: Sequence[str] = DESCRIBE_FEATURES) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per feature.
 
-    The features are stacked into (feature, value) rows and sorted once; the
-    moments come from the same pass as the quartiles.
+    The features are stacked into (feature, value) rows and equal ones counted; the
+    moments come from the same counts as the quartiles.
     """
-    described = exact_quantiles(
-        long_values(trips, features),
-        QUARTILES,
-        ["feature"],
-        max_groups=len(features),
-        extra_aggs=[
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        ],
-    )
-    return described.select(
+    described = exact_quantiles(long_values(trips, features), QUARTILES, ["feature"]).select(
         "feature",
         F.col("n").cast("long").alias("count"),
         "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+        "std",
         "min",
         F.col("q_0").alias("p25"),
         F.col("q_1").alias("p50"),
         F.col("q_2").alias("p75"),
         "max",
     )
+    return each_feature(described, features)
 
 
 APPROX_RELATIVE_ERROR = 0.001  # rank error as a share of n; percentile_approx accuracy = 1 / error
@@ -175,7 +166,7 @@ def approx_quartiles(
     accuracy = int(round(1 / relative_error))
     long = long_values(trips, features)
     q = F.percentile_approx("value", list(QUARTILES), accuracy)
-    return long.groupBy("feature").agg(
+    found = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("count"), q.alias("_q")
     ).select(
         "feature",
@@ -184,3 +175,4 @@ def approx_quartiles(
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p75"),
     )
+    return each_feature(found, features)

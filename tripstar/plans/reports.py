@@ -85,16 +85,11 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         kept.select(*keys, F.col("trip_duration_minutes").alias("value"), "speed_mph"),
         [0.5],
         keys,
-        max_groups=7 * 24,  # weekday x hour
-        extra_aggs=[
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("value").alias("avg_duration_minutes"),
-            F.avg("speed_mph").alias("avg_speed_mph"),
-        ],
+        means=["speed_mph"],
     )
     return profiled.select(
-        *keys, "trips", "avg_duration_minutes",
-        F.col("q_0").alias("median_duration_minutes"), "avg_speed_mph",
+        *keys, "trips", F.col("mean").alias("avg_duration_minutes"),
+        F.col("q_0").alias("median_duration_minutes"), F.col("mean_speed_mph").alias("avg_speed_mph"),
     )
 
 
@@ -258,8 +253,6 @@ def hourly_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         kept.select("pickup_hour", F.col("speed_mph").alias("value")),
         [0.5, 0.9],
         ["pickup_hour"],
-        max_groups=24,
-        extra_aggs=[F.count(F.lit(1)).alias("trips")],
     )
     return q.select(
         "pickup_hour", "trips", F.col("q_0").alias("p50_speed_mph"), F.col("q_1").alias("p90_speed_mph")
