@@ -32,6 +32,14 @@ def test_classes_join_copies_and_leave_others_alone(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_when_their_ids_repeat_or_are_null(spark):
+    texts = corpus()[:6]  # made up, all apart from each other
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4]), (None, texts[4])]
+    kept = near_duplicates.without_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     roots = {r.item: r.root for r in groups.connected(links).collect()}

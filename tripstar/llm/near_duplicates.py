@@ -166,9 +166,10 @@ def linked_texts(texts: DataFrame, banded: DataFrame) -> DataFrame:
 
 
 def duplicate_classes(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """(doc_id, copy, class_id, class_size) of every row: exact and near copies share a class.
+    """(doc_id, copy, root, class_id, class_size) of every row: exact and near copies share a class.
 
-    ``copy`` is the digest of the text, ``class_id`` the smallest doc_id of the class.
+    ``copy`` is the digest of the text.  ``root``, one of these digests, identifies the class;
+    ``class_id`` is its smallest doc_id, which other classes can have too where ids repeat or are null.
     Null texts count as empty; empty texts are copies of each other.  A class joins
     everything that is linked, directly or through others.
     """
@@ -185,7 +186,7 @@ def duplicate_classes(df: DataFrame, text: str = "text", doc_id: str = "doc_id")
     )
     rows = materialize(rows, "document_roots")
     classes = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return rows.join(classes, "root").select("doc_id", "copy", "class_id", "class_size")
+    return rows.join(classes, "root").select("doc_id", "copy", "root", "class_id", "class_size")
 
 
 def without_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -194,14 +195,14 @@ def without_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id"
     ids, copy, again = (fresh_name(df, n) for n in ("_kept_id", "_copy", "_again"))
     kept = (
         classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .groupBy("class_id")
-        .agg(F.min("copy").alias(copy), F.count("*").alias(again))
-        .withColumnRenamed("class_id", ids)
+        .groupBy("root")
+        .agg(F.first("class_id").alias(ids), F.min("copy").alias(copy), F.count("*").alias(again))
+        .drop("root")
     )
     whole = F.unhex(F.md5(F.coalesce(F.col(f"`{text}`"), F.lit(""))))
     rows = df.join(kept, F.col(f"`{doc_id}`").eqNullSafe(F.col(ids)) & (whole == F.col(copy)))
     # Rows that repeat a document id and its text need one more step.
-    once = rows.where(F.col(again) == 1).unionByName(rows.where(F.col(again) > 1).dropDuplicates([ids]))
+    once = rows.where(F.col(again) == 1).unionByName(rows.where(F.col(again) > 1).dropDuplicates([copy]))
     return once.select(*(F.col(f"`{c}`") for c in df.columns))
 
 
@@ -212,4 +213,4 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     and class_size.
     """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return duplicate_classes(docs).drop("copy")
+    return duplicate_classes(docs).drop("copy", "root")
