@@ -40,6 +40,19 @@ def test_different_texts_stay_when_their_ids_repeat_or_are_null(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
 
 
+def test_copies_meet_however_often_they_repeat_a_passage(spark):
+    """Made-up texts that share 500 words and hold one more line, once or very many times."""
+    rng = random.Random(19)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5))
+    rows = []
+    for family in range(6):
+        common, line = (" ".join(word() for _ in range(n)) for n in (500, 10))
+        rows += [(10 * family + i, "\n".join([common, *[line] * times])) for i, times in enumerate((1, 200, 3000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert found == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     roots = {r.item: r.root for r in groups.connected(links).collect()}

@@ -6,6 +6,10 @@ is, to random places of the signature, and a place keeps the first mark it gets.
 texts agree in a place with the probability that is their weighted similarity.  Texts
 that agree in a whole band of places are compared by their shingles themselves.
 
+That comparison looks at sets, so a text that repeats a shingle gets the bands of a second
+signature too, in which every shingle weighs the same.  For all others both are equal.
+Two similar sets thus meet however often each text repeats a passage.
+
 In bands that very many texts share, each is compared with two of them only.  Texts that
 stay apart there go through an exact search: of two similar shingle sets, the rarest
 shingles of one and those of the other always have one in common.
@@ -28,7 +32,7 @@ from tripstar.session import materialize
 
 #: Similarity of shingle sets from which two texts are near duplicates.
 SIMILARITY = 0.8
-#: Bands and places in each: a pair of similarity 0.8 shares a band with probability 0.9999.
+#: Bands and places in each: two sets of similarity 0.8 share a band with probability 0.9999.
 BANDS, ROWS = 24, 5
 #: Counters of the sketch that says how common a shingle is.
 COUNTERS = 1 << 20
@@ -38,16 +42,17 @@ PARTS = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def signatures(texts: list[str], size: int = BANDS * ROWS) -> np.ndarray:
-    """The ProbMinHash signature of each text, one row each; texts without words have zeros.
+def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, size: int = BANDS * ROWS) -> np.ndarray:
+    """The ProbMinHash signature of each of ``texts`` texts, one row each; texts without words have zeros.
+
+    ``text``, ``shingle`` and ``weight`` list the distinct shingles of all texts.
 
     A place holds the arrival time of its first mark (upper 32 bits) and the shingle that
     sent it (lower 32).  A shingle stops when its next mark comes later than every place
     of its text was filled.
     """
-    text, shingle, weight = counted(*shingle_hashes(texts))
     none = np.uint64(0xFFFFFFFFFFFFFFFF)
-    first = np.full(len(texts) * size, none)
+    first = np.full(texts * size, none)
     time = np.zeros(len(text))
     source, number = shingle.copy(), np.zeros(1, np.uint64)
     while len(text):
@@ -77,10 +82,27 @@ def _lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.List
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, kind))
 
 
+def text_bands(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct band keys of all texts, in order, and how many each text has."""
+    text, shingle, weight = counted(*shingle_hashes(texts))
+    keys = band_keys(signatures(text, shingle, weight, len(texts)))
+    repeating = np.unique(text[weight > 1])
+    inside = np.isin(text, repeating)
+    alike = signatures(np.searchsorted(repeating, text[inside]), shingle[inside], np.ones(inside.sum()), len(repeating))
+    second = band_keys(alike)
+    new = second != keys[repeating]
+    owner = np.append(np.repeat(np.arange(len(texts)), BANDS), np.repeat(repeating, new.sum(axis=1)))
+    order = np.argsort(owner, kind="stable")
+    return np.append(keys.ravel(), second[new])[order], np.bincount(owner, minlength=len(texts))
+
+
 def _bands(texts: pa.Array) -> list[pa.Array]:
-    keys = [band_keys(signatures(part)) for part in slices(texts)]
-    keys = np.concatenate(keys) if keys else np.empty((0, BANDS), np.int64)
-    return [_lists(keys.ravel(), np.full(len(keys), BANDS), pa.int64())]
+    values, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for part in slices(texts):
+        keys, number = text_bands(part)
+        values.append(keys)
+        counts.append(number)
+    return [_lists(np.concatenate(values), np.concatenate(counts), pa.int64())]
 
 
 def _shingle_sets(texts: pa.Array) -> list[pa.Array]:
