@@ -71,6 +71,14 @@ def test_language_is_learned_and_predicted(spark):
     assert all(0 <= r.score <= 1 for r in found.collect())
 
 
+def test_license_statements_may_break_over_lines_but_not_scatter(spark):
+    header = "Copyright\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
+    scattered = "all " + "word " * 10 + "rights " + "word " * 10 + "reserved"
+    texts = [header, "All rights\nreserved.", scattered, "word " * 50 + "all rights are reserved " + "word " * 50, None]
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs(spark, texts)).collect()}
+    assert found == {0: ("bsd", 1.0), 1: ("reserved", 1.0), 2: ("", 0.0), 3: ("reserved", 1.0), 4: ("", 0.0)}
+
+
 def test_license_lines_meet_the_threshold_exactly(spark):
     texts = [None, "", "The MIT License and the MIT license", "Released under the license", "Licensed under CC BY 4.0 NC.", "mit\nlicense", "under the"]
     found = {r.doc_id: r for r in licenses.scan_licenses(docs(spark, texts)).collect()}

@@ -1,10 +1,11 @@
-"""License statements in texts: an exact set-similarity join of lines with templates.
-
-A line matches a template when it holds at least THRESHOLD of the template's distinct
-words.  Words are ordered by how often the whole corpus uses them.  A matching line
-must share one of the template's rarest words (prefix filter), hold enough words (length
-filter) and leave enough words after the first shared one (positional filter), so only
-few lines are ever compared, and no match is lost.
+"""License statements in texts: an exact set-similarity join of word windows with templates.
+
+A window is a run of words, a little longer than the template, wherever lines break.  It
+matches when it holds at least THRESHOLD of the template's distinct words.  Words are
+ordered by how often the whole corpus uses them.  A matching window must share one of the
+template's rarest words (prefix filter), with enough of the template's words around it
+(length filter) that are no rarer than the shared one (positional filter), so only few
+windows are ever compared, and no match is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tripstar.llm.quality import once
 from tripstar.llm.tables import read_corpus
 
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a window must hold; a template's length is the same share of its windows'.
 THRESHOLD = 0.8
 
 #: Phrases that name a license wherever their words stand side by side.
@@ -95,56 +96,60 @@ def word_ranks(texts: DataFrame, words: Sequence[str]) -> dict[str, int]:
     return {w: rank for rank, w in enumerate(sorted(words, key=lambda w: (count.get(w, 0), w)))}
 
 
-def matching_lines(
+def matching_windows(
     texts: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Every (key, line_no, label, containment) of a line and a template that it holds to ``threshold``.
+    """Every (key, label, containment) of a text and a template that one of its windows holds to ``threshold``.
 
-    ``texts`` has ``key`` and ``text``; null texts match nothing.  A line that matches
-    two templates of a label comes once, with the larger share.
+    ``texts`` has ``key`` and ``text``; null texts match nothing.  A text that matches a
+    label several times has it once, with the largest share.
     """
-    spark = texts.sparkSession
-    cut = [(label, t) for label, ts in templates.items() for t in ts]
-    sets = [(label, set("".join(c if c.isalnum() else " " for c in t.lower()).split())) for label, t in cut]
-    ranks = word_ranks(texts, sorted(set().union(*(s for _, s in sets))))
-    templates_df, index, rare = [], [], set()
-    for number, (label, words) in enumerate(sets):
-        ordered = sorted(words, key=ranks.__getitem__)
+    cut = [(label, "".join(c if c.isalnum() else " " for c in t.lower()).split()) for label, ts in templates.items() for t in ts]
+    ranks = word_ranks(texts, sorted({w for _, words in cut for w in words}))
+    index = []
+    for label, words in cut:
+        ordered = sorted(set(words), key=ranks.__getitem__)
         least = math.ceil(threshold * len(ordered) - 1e-9)
-        prefix = ordered[: len(ordered) - least + 1]
-        rare.update(prefix)
-        templates_df.append((number, label, [ranks[w] for w in ordered], least))
-        index += [(ranks[w], number, place) for place, w in enumerate(prefix)]
-    vocabulary = F.broadcast(spark.createDataFrame(list(ranks.items()), "word string, rank int"))
-    prefixes = F.broadcast(spark.createDataFrame(index, "rank int, template int, place int"))
-    known = F.broadcast(spark.createDataFrame(templates_df, "template int, label string, ranks array<int>, least int"))
-
-    lines = (
-        texts.where(holds_any(F.col("text"), rare))
-        .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(holds_any(F.col("line"), rare))
-        .dropDuplicates(["key", "line_no"])
-    )
-    blocks = (
-        lines.select("key", "line_no", F.explode(F.array_distinct(words_of(F.col("line")))).alias("word"))
-        .join(vocabulary, "word")
-        .groupBy("key", "line_no")
-        .agg(F.sort_array(F.collect_list("rank")).alias("held"))
+        width = math.ceil(len(words) / threshold - 1e-9)
+        index += [(ordered[p], label, ordered[p:], len(ordered), least, width) for p in range(len(ordered) - least + 1)]
+    rare = {row[0] for row in index}
+    reach = max(row[-1] for row in index) - 1
+    prefixes = F.broadcast(
+        texts.sparkSession.createDataFrame(index, "word string, label string, rest array<string>, size int, least int, width int")
     )
-    candidates = (
-        blocks.select("*", F.posexplode("held").alias("held_place", "rank"))
-        .join(prefixes, "rank")
-        .join(known, "template")
-        .where(F.size("held") >= F.col("least"))
-        .where(
-            F.least(F.size("held") - F.col("held_place"), F.size("ranks") - F.col("place")) >= F.col("least")
+
+    def surroundings(known: Column) -> Column:
+        """Each rare word with the template words around it, as far as any window goes."""
+        near = F.transform(
+            known,
+            lambda x, i: F.when(
+                x["word"].isin(*rare),
+                F.struct(
+                    x["at"].alias("at"),
+                    x["word"].alias("word"),
+                    F.slice(known, F.greatest(i + 1 - reach, F.lit(1)), F.lit(2 * reach + 1)).alias("near"),
+                ),
+            ),
         )
-    )
-    shared = F.size(F.array_intersect("held", "ranks"))
+        return F.filter(near, lambda x: x.isNotNull())
+
+    placed = F.transform(words_of(F.col("text")), lambda w, i: F.struct(i.alias("at"), w.alias("word")))
+    known = F.filter(placed, lambda x: x["word"].isin(*ranks))
+    spots = texts.where(holds_any(F.col("text"), rare)).select("key", F.explode(once(known, surroundings)).alias("spot"))
+
+    def shared(start: Column) -> Column:
+        inside = F.filter("near", lambda x: (x["at"] >= start) & (x["at"] < start + F.col("width")))
+        return F.size(F.array_intersect(F.transform(inside, lambda x: x["word"]), "rest"))
+
+    starts = F.filter("near", lambda x: (x["at"] > F.col("at") - F.col("width")) & (x["at"] <= F.col("at")))
     return (
-        candidates.where(shared >= F.col("least"))
-        .groupBy("key", "line_no", "label")
-        .agg(F.max(shared / F.size("ranks")).alias("containment"))
+        spots.select("key", "spot.*")
+        .join(prefixes, "word")
+        .where(F.size(F.array_intersect("near.word", "rest")) >= F.col("least"))
+        .withColumn("held", F.array_max(F.transform(starts, lambda x: shared(x["at"]))))
+        .where(F.col("held") >= F.col("least"))
+        .groupBy("key", "label")
+        .agg(F.max(F.col("held") / F.col("size")).alias("containment"))
     )
 
 
@@ -153,7 +158,7 @@ def scan_licenses(df: DataFrame, text: str = "text") -> DataFrame:
 
     n_words; n_base, places of the phrases, with first_word and last_word, the first and
     the last of them (null without any); base_labels; labels, which also holds those of
-    matching templates; score, the largest share of a template that a line holds (1 where
+    matching templates; score, the largest share of a template that a window holds (1 where
     a phrase stands).  Null and empty texts have no words and no labels.  Equal texts get
     equal results.  Input columns called like a new one are replaced.
     """
@@ -161,7 +166,7 @@ def scan_licenses(df: DataFrame, text: str = "text") -> DataFrame:
     kept = [c for c in df.columns if c.lower() not in new and c != text]
     whole = F.coalesce(df[f"`{text}`"], F.lit(""))
     rows = df.select(F.struct(F.lit(0), *(df[f"`{c}`"] for c in kept)).alias("row"), F.md5(whole).alias("key"), whole.alias("text"))
-    matches = matching_lines(rows.select("key", "text"))
+    matches = matching_windows(rows.select("key", "text"))
     found = matches.groupBy("key").agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
     scanned = rows.select(
         "row",
