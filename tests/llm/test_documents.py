@@ -51,6 +51,13 @@ def test_text_statistics_equal_brute_force(spark):
     assert found[5].n_dup_lines == 1
 
 
+def test_repeated_lines_are_compared_with_their_white_space(spark):
+    texts = [" a b\n a b", "a b\r\na b\r\n", "a b\n a b", " a b\na b", "a b\na b ", "\n\na\n\na\n"]
+    found = quality.text_statistics(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_dup_lines for r in found] == [1, 1, 0, 0, 0, 1]
+    assert [r.n_words for r in found] == [4, 4, 4, 4, 4, 2]
+
+
 def test_quality_keeps_good_texts_and_drops_junk(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(3, 7)))

@@ -85,17 +85,17 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of characters other than ASCII white space.  n_words; word_chars,
     the characters in them; n_symbols of ``#*$%&|<>``; n_lines with a word and
-    n_dup_lines equal to an earlier one; n_repeat_words, words inside a window of five
+    n_dup_lines equal to an earlier one, white space included; n_repeat_words, words inside a window of five
     words that the text holds at least twice; n_upper, letters A-Z.  Null and empty
     texts have zeros.  Input columns called like a statistic are replaced.
     """
     kept = [c for c in df.columns if c != text and c.lower() not in STATISTICS]
     white = F.lit(WHITE)
-    trimmed = F.btrim(F.coalesce(df[f"`{text}`"], F.lit("")), white)
+    whole = F.coalesce(df[f"`{text}`"], F.lit(""))
     words = df.select(
         *(df[f"`{c}`"] for c in kept),
-        trimmed.alias("_text"),
-        F.filter(F.split(trimmed, r"[ \t-\r]+"), lambda w: w != "").alias("_words"),
+        whole.alias("_text"),
+        F.filter(F.split(F.btrim(whole, white), r"[ \t-\r]+"), lambda w: w != "").alias("_words"),
     )
     hashed = words.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     hashes = F.col("_hashes")
