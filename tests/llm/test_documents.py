@@ -36,6 +36,17 @@ def test_redaction_keeps_nulls_columns_and_clean_texts(spark):
     assert [r.text for r in found.orderBy("doc_id").collect()] == [None, "", "clean text", "mail <email> now", 'token = "<secret>"']
 
 
+def test_secrets_are_found_behind_quoted_and_longer_names():
+    # Made-up credentials.
+    value = "0123456789abcdef"
+    found = ['{"token": "%s"}', "AWS_SECRET_ACCESS_KEY=%s", "'secretKey' : '%s'", "db.password.value = %s", "token_secret_token: %s"]
+    for form in found:
+        text = form % value
+        assert personal_data.redact(text, personal_data.find_spans(text)) == form % "<secret>"
+    for text in ('tokenizer = "bert-base-uncased"', "Secretary: internationalisation", '"token", "0123456789abcdef"'):
+        assert not [s for s in personal_data.find_spans(text) if s.kind == "secret"]
+
+
 def brute_repeats(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))

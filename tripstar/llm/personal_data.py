@@ -39,7 +39,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: User name and optional password before the host of a URL.
 LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'()*+,;=-]+(?::[^\s/?#@]*)?@[A-Za-z0-9.-]+")
 ACCOUNT = re.compile(r"(?:\s{0,3}(?:no|nr|number)\b\.?)?\s{0,3}[:#=]?\s{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b", re.I)
-SECRET = re.compile(r"\s{0,3}[:=]\s{0,3}(?:\"([^\"\s]{16,})\"|'([^'\s]{16,})'|([A-Za-z0-9_./+=-]{16,}))")
+#: The rest of a name after a cue word, as in "SECRET_KEY"; "tokenizer" or "secretary" are other words.
+NAME = re.compile(r"(?!i[sz][aei]|less|ar[iy]|ion|ive|ly)[A-Z0-9_.-]*", re.I)
+SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}(?:\"([^\"\s]{16,})\"|'([^'\s]{16,})'|([A-Za-z0-9_./+=-]{16,}))")
 
 CUES = {
     "account": ("iban", "account", "acct", "konto", "compte", "cuenta"),
@@ -85,7 +87,7 @@ def find_spans(text: str) -> list[Span]:
     """All spans of ``text`` by start, then kind; positions are code points, the end is exclusive."""
     spans: list[Span] = []
     after = dict.fromkeys(KINDS, 0)  # where the last match of each kind ended
-    digits_end = 0
+    digits_end = name_end = 0
 
     def take(kind: str, start: int, end: int, valid: bool) -> None:
         after[kind] = end
@@ -115,11 +117,13 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "scheme":
             if m := LOGIN.match(text, at):
                 take("login", at, m.end(), True)
-        elif at >= after[anchor]:
-            m = (ACCOUNT if anchor == "account" else SECRET).match(text, at)
-            if m:
-                group = m.lastindex
-                take(anchor, m.start(group), m.end(group), anchor == "secret" or iban(m[group]))
+        elif anchor == "account":
+            if at >= after["account"] and (m := ACCOUNT.match(text, at)):
+                take("account", m.start(1), m.end(1), iban(m[1]))
+        elif at >= after["secret"] and at > name_end and (m := NAME.match(text, at)):
+            name_end = m.end()  # further cue words in this name lead to the same value
+            if m := SECRET.match(text, name_end):
+                take("secret", m.start(m.lastindex), m.end(m.lastindex), True)
     spans.sort(key=lambda s: (s.start, KINDS.index(s.kind)))
     return spans
 
