@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripstar.llm import language, licenses, personal_data, quality, urls
+import corpus_pipeline
+from tripstar.llm import language, licenses, personal_data, quality, tables, urls
 
 
 def docs(spark, texts):
@@ -89,6 +90,19 @@ def test_language_is_learned_and_predicted(spark):
     assert all(0 <= r.score <= 1 for r in found.collect())
 
 
+def test_texts_in_unknown_languages_are_dropped_and_short_ones_stay(spark, sf001):
+    known = tables.read_corpus(spark, sf001, "documents")
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."
+    rng = random.Random(15)
+    letters = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(40))
+    texts = [polish, finnish, letters, "The house is old.", "Das ist gut."]
+    rows = spark.createDataFrame([(-i, t, None, "made up", len(t)) for i, t in enumerate(texts, 1)], known.schema)
+    kept = corpus_pipeline.known_languages(spark, known.union(rows), sf001)
+    assert {r.doc_id: r.lang for r in kept.where("doc_id < 0").collect()} == {-4: "en", -5: "de"}
+    assert kept.where("doc_id >= 0").count() == known.where("text rlike '[A-Za-z]'").count()
+
+
 def test_license_statements_may_break_over_lines_but_not_scatter(spark):
     header = "Copyright\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
     scattered = "all " + "word " * 10 + "rights " + "word " * 10 + "reserved"

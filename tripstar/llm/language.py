@@ -25,8 +25,10 @@ PROFILE_SIZE = 300
 #: About how many labelled documents of each language the profiles are learned from.
 SAMPLE_DOCUMENTS = 2_000
 UNKNOWN = "und"
-#: The pipeline drops texts that resemble no known language at least this much.
-MIN_SCORE = 0.05
+#: The pipeline drops texts that resemble no known language at least this much.  Of more than
+#: 10,000 labelled documents the lowest scored 0.37, short ones more.  Random letters and texts
+#: in languages that were not learned scored 0.14 to 0.28, and 0.34 in Dutch, a near relative.
+MIN_SCORE = 0.3
 
 
 @functools.cache
