@@ -90,6 +90,11 @@ def test_language_is_learned_and_predicted(spark):
     assert all(0 <= r.score <= 1 for r in found.collect())
 
 
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    copies = spark.range(100_000).selectExpr("id doc_id", "concat('l', id % 5) lang", "repeat(char(97 + id % 5), 3) text")
+    assert language.learn_profiles(copies).languages == ["l0", "l1", "l2", "l3", "l4"]
+
+
 def test_texts_in_unknown_languages_are_dropped_and_short_ones_stay(spark, sf001):
     known = tables.read_corpus(spark, sf001, "documents")
     polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."

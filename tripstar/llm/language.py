@@ -81,22 +81,24 @@ class Profiles:
         return self.languages[best], 1 - float(distance[best]) / (PROFILE_SIZE * len(own))
 
 
-def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Profiles:
+def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> Profiles:
     """Learn a profile of each language in ``lang`` from a sample of its documents.
 
-    About SAMPLE_DOCUMENTS documents of each language are taken by a hash of their
-    text, so the sample does not depend on partitions or order.  Rows without text or
-    language are not used.  The profiles (PROFILE_SIZE n-grams a language) come to the
+    About SAMPLE_DOCUMENTS documents of each language are taken by a hash of their id (if
+    there is such a column) and text, so the sample does not depend on partitions or order,
+    and copies of a text are drawn one by one.  Rows without text or language are not used.  The profiles (PROFILE_SIZE n-grams a language) come to the
     driver.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text != '' and lang is not null")
+    drawn = F.xxhash64(*(c for c in (doc_id, text) if c in labelled.columns))
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), drawn.alias("drawn"))
+    rows = rows.where("text != '' and lang is not null")
     counts = labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()
     spread = 1 << 30
     shares = {r["lang"]: min(spread, SAMPLE_DOCUMENTS * spread // r["count"]) for r in counts}
     if not shares:
         return Profiles({})
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(spread)) < share[F.col("lang")])
+    sample = rows.where(F.pmod("drawn", F.lit(spread)) < share[F.col("lang")]).drop("drawn")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
