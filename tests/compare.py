@@ -7,7 +7,7 @@ from datetime import datetime
 
 import duckdb
 
-FEED_TABLES = ("trip_records", "legacy_trip_records", "feed_fetches", "taxi_zones")
+FEED_TABLES = ("trip_records", "legacy_trip_records", "checked_trip_records", "feed_fetches", "taxi_zones")
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

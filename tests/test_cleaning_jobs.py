@@ -1,7 +1,11 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tripstar.plans import cleaning as c
+from tripstar.sources.csv import read_csv_stage
 
 CASES = [
     (c.ingest_trips, c.INGEST_TRIPS_SQL),
@@ -36,12 +40,24 @@ def test_pickup_strict_gate_matches_duckdb(spark, sf001):
     assert_same(c.pickup_strict_gate(spark, sf001), c.PICKUP_STRICT_GATE_SQL, sf001)
 
 
-def test_strict_clean_fails_before_writing(spark, sf001, scratch):
-    import os
-
-    with pytest.raises(c.StrictParseFailed):
-        c.strict_clean_trips(spark, sf001, scratch + "/clean")
-    assert not os.path.exists(scratch + "/clean")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_strict_clean_writes_the_stage_it_returns(spark, request, scratch, folder):
+    folder = request.getfixturevalue(folder)
+    cleaned = c.strict_clean_trips(spark, folder, scratch + "/clean")
+    assert_same(cleaned, c.STRICT_CLEAN_TRIPS_SQL, folder)
+    stage = read_csv_stage(spark, scratch + "/clean", cleaned.schema)
+    empty_as_null = cleaned.withColumn("tpep_dropoff_datetime", F.nullif("tpep_dropoff_datetime", F.lit("")))
+    assert sorted(map(str, stage.collect())) == sorted(map(str, empty_as_null.collect()))
+
+
+def test_strict_clean_fails_and_leaves_the_earlier_stage(spark, sf001, scratch):
+    earlier = c.strict_clean_trips(spark, sf001, scratch + "/clean").count()
+    files = sorted(os.listdir(scratch + "/clean"))
+    offenders = c.pickup_strict_gate(spark, sf001).first()["offenders"]
+    with pytest.raises(c.StrictParseFailed, match=f"^{offenders} of"):
+        c.write_clean_stage(c.clean_trips(spark, sf001), scratch + "/clean")
+    assert sorted(os.listdir(scratch + "/clean")) == files
+    assert spark.read.csv(scratch + "/clean", header=True, multiLine=True).count() == earlier
 
 
 def test_csv_scan_columns_fails_without_coordinates(spark, sf001):

@@ -2,8 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tripstar.operators.star import FACT_MEASURES
 from tripstar.plans import star_build as s
+from tripstar.plans import star_reports as r
 from tripstar.plans import trips as tp
+from tripstar.sources.tables import read_table
 
 CASES = [
     (s.dim_time, s.DIM_TIME_SQL),
@@ -82,9 +85,12 @@ def test_load_replaces_earlier_content(spark, sf0001, scratch):
     )["fact_trips"]
 
 
-def test_sparse_keys_with_tied_record_ids_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1, 4, 1 << 16])
+def test_sparse_keys_with_tied_record_ids_match_brute_force(spark, monkeypatch, block):
     from tripstar.operators import star as st
 
+    monkeypatch.setattr(st, "BLOCK_IDS", block)
+
     # Invented trips: record_id ties across members, NULL members and NULL values.
     rows = [
         (5, 2, 1.0, "a"), (5, 1, 2.0, "b"), (5, None, 2.0, "c"), (3, 1, None, "d"),
@@ -101,11 +107,8 @@ def test_sparse_keys_with_tied_record_ids_match_brute_force(spark):
     expected = {}
     for pos, r in enumerate(ordered):
         expected.setdefault(r[1], pos + 1)
-    fast = st.sparse_dimension(df, ["payment_type"], "payment_id", base=1, order_cols=order)
-    slow = st._sparse_by_sorting(df, ("payment_type",), "payment_id", 1, order)
-    got_fast = {r.payment_type: r.payment_id for r in fast.df.collect()}
-    got_slow = {r.payment_type: r.payment_id for r in slow.df.collect()}
-    assert got_fast == expected == got_slow
+    found = st.sparse_dimension(df, ["payment_type"], "payment_id", base=1, order_cols=order)
+    assert {r.payment_type: r.payment_id for r in found.df.collect()} == expected
 
 
 def _build(spark, data_dir, target, **options):
@@ -122,10 +125,40 @@ def test_pipeline_options_inner_keys_from_one(spark, sf001, scratch):
 
 
 def test_pipeline_options_sparse_keys(spark, sf001, scratch):
-    built = _build(spark, sf001, scratch + "/star", sparse_keys=True)
+    built = _build(spark, sf001, scratch + "/star", sparse_keys=("dim_time", "dim_payment"))
     assert_same(spark.read.parquet(built.paths["dim_time"]), s.DIM_TIME_SPARSE_SQL, sf001)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_options_and_reports_match_duckdb_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same(s.star_build_with_options(spark, folder), s.STAR_BUILD_WITH_OPTIONS_SQL, folder)
+    assert_same(r.star_build_reports(spark, folder), r.STAR_BUILD_REPORTS_SQL, folder)
+    assert_same(s.star_counts_all_formats(spark, folder), s.STAR_COUNTS_ALL_FORMATS_SQL, folder)
+
+
+def test_options_keep_natural_keys_and_reports(spark, sf0001, scratch):
+    """Joining the fact to the dimensions as written restores each trip; no option changes a report."""
+    natural = ("pickup_hour", "pickup_day_of_week", "is_weekend", "payment_type", *FACT_MEASURES)
+    kept = sorted(map(str, tp.feed_kept_trips(spark, sf0001).select(*natural).collect()))
+    reports = set()
+    for n, options in enumerate([{}, {"key_base": 1, "join": "inner", "sparse_keys": ("dim_payment",)}, {"sparse_keys": ("dim_time",)}]):
+        built = _build(spark, sf0001, f"{scratch}/{n}", **options)
+        dims = [spark.read.parquet(built.paths[name]) for name in ("dim_time", "dim_payment")]
+        restored = built.fact.join(dims[0], "time_id").join(dims[1], "payment_id").select(*natural)
+        assert sorted(map(str, restored.collect())) == kept
+        reports.add(str([sorted(map(str, x.collect())) for x in (built.funnels["trip_records"], built.feature_summary, built.star_counts)]))
+    assert len(reports) == 1
+
+
+def test_reports_have_all_rows_when_nothing_is_kept(spark, sf0001, scratch):
+    raw = read_table(spark, sf0001, "trip_records").withColumn("fare_amount", F.lit("0"))  # made up: every line fails
+    rows = r.build_reports(spark, {"current": raw, "legacy": raw}, scratch).collect()
+    assert len(rows) == 72 and len({tuple(x)[:4] for x in rows}) == 72
+    assert {x.value for x in rows if x.report == "feature_summary"} == {None}
+    assert {x.value for x in rows if x.report == "star_counts"} == {0.0}
+
+
 def test_pipeline_strict_pickup_fails_before_star_write(spark, sf001, scratch):
     import os
 

@@ -19,11 +19,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.operators.ordering import SMALL_TABLE_ROWS, number_rows, with_global_position
+from tripstar.operators.ordering import SMALL_TABLE_ROWS, number_rows, with_exclusive_running_sum
 from tripstar.session import materialize as write_once
 
 TIME_KEYS = ("pickup_hour", "pickup_day_of_week", "is_weekend")
@@ -95,30 +94,8 @@ def dense_dimension(
     return number_members(first_seen_members(trips, keys, order_col), keys, id_col, base)
 
 
-# Up to this many distinct first record_ids, sparse keys come from one narrow pass.
-SPARSE_BUCKET_LIMIT = 1024
-
-
-def _count_at_most(col: Column, bounds: Sequence[int]) -> Column:
-    """How many of the sorted ``bounds`` are <= ``col``: a balanced comparison tree."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(col >= F.lit(bounds[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(bounds))
-
-
-def _lexicographic_less(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """left < right column by column, NULL before any value."""
-    clauses = []
-    for i, (a, b) in enumerate(zip(left, right)):
-        less = (a.isNull() & b.isNotNull()) | F.coalesce(a < b, F.lit(False))
-        same_before = [x.eqNullSafe(y) for x, y in zip(left[:i], right[:i])]
-        clauses.append(reduce(lambda p, q: p & q, same_before, F.lit(True)) & less)
-    return reduce(lambda p, q: p | q, clauses)
+#: Sparse keys count trips in blocks of this many record_ids.
+BLOCK_IDS = 1 << 16
 
 
 def sparse_dimension(
@@ -132,129 +109,24 @@ def sparse_dimension(
 
     Trips are ordered by ``order_cols`` (default: ``record_id``, then every
     other column), NULL first.  A member's key is the number of trips before
-    its first trip.  With few members this is one narrow pass: each trip's
-    ``record_id`` is bucketed against the members' first record_ids (a small
-    comparison tree), bucket counts are summed, and trips sharing a first
-    record_id are compared column by column.  With many members the trips are
-    range-sorted instead (:func:`with_global_position`).
+    its first trip.  One pass counts the trips of every member in each block of
+    ``record_id``; a second one orders only the blocks that hold a member's first trip.
     """
     keys = tuple(keys)
     if order_cols is None:
         order_cols = [ORDER_COL] + [c for c in trips.columns if c != ORDER_COL]
     needed = [*order_cols, *[k for k in keys if k not in order_cols]]
-    # The passes below all read the trips; keep them for the duration.
-    trips = trips.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _sparse_by_buckets(trips, keys, id_col, base, order_cols)
-    finally:
-        trips.unpersist()
-
-
-def _sparse_by_buckets(
-    trips: DataFrame, keys: tuple[str, ...], id_col: str, base: int, order_cols: Sequence[str]
-) -> Dimension:
-    rid = order_cols[0]
-    # Member tables are small and deterministic: cached for their two uses.
-    firsts = first_seen_members(trips, keys, rid).cache()
-    try:
-        rows = firsts.count()
-        if rows > SPARSE_BUCKET_LIMIT:
-            return _sparse_by_sorting(trips, keys, id_col, base, order_cols)
-        return _sparse_from_firsts(trips, firsts, rows, keys, id_col, base, order_cols)
-    finally:
-        firsts.unpersist()
-
-
-def _sparse_from_firsts(
-    trips: DataFrame,
-    firsts: DataFrame,
-    rows: int,
-    keys: tuple[str, ...],
-    id_col: str,
-    base: int,
-    order_cols: Sequence[str],
-) -> Dimension:
-    rid, rest = order_cols[0], list(order_cols[1:])
-
-    # Each member's first trip among the trips sharing its smallest record_id.
-    member = reduce(
-        lambda a, b: a & b, [trips[k].eqNullSafe(F.col(f"_m_{k}")) for k in keys]
-    ) & (trips[rid] == F.col("_first"))
-    named = firsts.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "_first")
-    candidates = trips.join(F.broadcast(named), member, "left_semi")
-    first_rows = (
-        candidates.groupBy(*keys)
-        .agg(F.min(F.struct(*order_cols)).alias("_f"))
-        .select(*keys, *[F.col(f"_f.{c}").alias(f"_f_{i}") for i, c in enumerate(order_cols)])
-        .cache()
-    )
-    try:
-        return _sparse_keys(trips, firsts, first_rows, rows, keys, id_col, base, order_cols)
-    finally:
-        first_rows.unpersist()
-
-
-def _sparse_keys(
-    trips: DataFrame,
-    firsts: DataFrame,
-    first_rows: DataFrame,
-    rows: int,
-    keys: tuple[str, ...],
-    id_col: str,
-    base: int,
-    order_cols: Sequence[str],
-) -> Dimension:
-    rid, rest = order_cols[0], list(order_cols[1:])
-
-    # Trips before a first record_id r: counts per bucket of record_id, summed.
-    bounds = sorted({r[0] for r in firsts.select("_first").collect()})
-    bucket = _count_at_most(F.col(rid), bounds)
-    per_bucket = trips.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-    before = per_bucket.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )  # at most len(bounds) + 1 rows
-
-    # Trips sharing a first record_id that come earlier in the remaining columns.
-    f_cols = [F.col(f"_f_{i}") for i in range(1, len(order_cols))]
-    tie_side = first_rows.select(*[F.col(k).alias(f"_m_{k}") for k in keys], *[f"_f_{i}" for i in range(len(order_cols))])
-    ties = (
-        trips.select(*order_cols)
-        .join(F.broadcast(tie_side), F.col(rid) == F.col("_f_0"))
-        .where(_lexicographic_less([F.col(c) for c in rest], f_cols))
-        .groupBy(*[f"_m_{k}" for k in keys])
-        .agg(F.count(F.lit(1)).alias("_ties"))
-    )
-    tie_keys = reduce(
-        lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
-    )
-    keyed = (
-        first_rows.withColumn("_bucket", _count_at_most(F.col("_f_0"), bounds))
-        .join(F.broadcast(before), "_bucket")
-        .join(F.broadcast(ties), tie_keys, "left")
-        .select(
-            (F.col("_before") + F.coalesce(F.col("_ties"), F.lit(0)) + base).cast("long").alias(id_col),
-            *keys,
-        )
-    )
-    return Dimension(write_once(keyed, "sparse_members"), id_col, keys, rows)
-
-
-def _sparse_by_sorting(
-    trips: DataFrame, keys: tuple[str, ...], id_col: str, base: int, order_cols: Sequence[str]
-) -> Dimension:
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    needed = [*order_cols, *[k for k in keys if k not in order_cols]]
-    positioned = with_global_position(trips.select(*needed), order, "_position")
-    members = write_once(
-        positioned.groupBy(*keys).agg(F.min("_position").alias("_position")), "sparse_members"
-    )
-    rows = members.count()
-    dim = members.select((F.col("_position") + base).cast("long").alias(id_col), *keys)
-    return Dimension(dim, id_col, keys, rows)
+    block = F.floor(F.col(order_cols[0]) / BLOCK_IDS).alias("_block")
+    counts = write_once(trips.groupBy(block, *keys).agg(F.count(F.lit(1)).alias("_n")), "block_members")
+    sizes = counts.groupBy("_block").agg(F.sum("_n").alias("_n"))
+    starts = with_exclusive_running_sum(sizes, [F.col("_block").asc()], "_n", "_before").select("_block", "_before")
+    wanted = counts.groupBy(*keys).agg(F.min("_block").alias("_block")).select("_block").distinct()
+    placed = trips.select(*needed, block).join(wanted, "_block", "left_semi")
+    inside = Window.partitionBy("_block").orderBy(*(F.col(c).asc_nulls_first() for c in order_cols))
+    positions = placed.withColumn("_place", F.row_number().over(inside)).groupBy("_block", *keys).agg(F.min("_place").alias("_place"))
+    first = positions.join(starts, "_block").groupBy(*keys).agg(F.min(F.col("_before") + F.col("_place")).alias("_position"))
+    members = write_once(first.select((F.col("_position") - 1 + base).cast("long").alias(id_col), *keys), "sparse_members")
+    return Dimension(members, id_col, keys, members.count())
 
 
 def unknown_payment_dimension(spark, id_col: str = "payment_id") -> Dimension:

@@ -14,13 +14,24 @@ from tripstar.functions.features import FEATURE_COLUMNS
 from tripstar.functions.values import to_number, to_wallclock
 from tripstar.operators import rules
 from tripstar.plans import trips as tp
-from tripstar.session import job_dir
+from tripstar.session import job_dir, materialize
 from tripstar.sinks.tables import write_table
 from tripstar.sources.csv import select_columns, write_csv_stage
 from tripstar.sources.landing import land_and_count, require_min_lines
 from tripstar.sources.tables import read_table
 
 
+def ingest_lines(raw: DataFrame, target: str) -> DataFrame:
+    """Land raw lines at ``target``, replacing it, if at least 1,000 land; one row of landing counts."""
+    landed, counts = land_and_count(raw)
+    try:
+        require_min_lines(counts.lines_landed, counts.min_lines)
+        write_table(landed, target)
+    finally:
+        landed.unpersist()
+    return counts.to_df(raw.sparkSession)
+
+
 def ingest_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land current-format lines once each, count them and apply the 1,000-line gate.
 
@@ -28,14 +39,7 @@ def ingest_trips(spark: SparkSession, data_dir: str, target: str | None = None)
     passes; a rerun writes the same table again, never a second copy.
     Returns one row of landing counts.
     """
-    raw = read_table(spark, data_dir, tp.CURRENT)
-    landed, counts = land_and_count(raw)
-    try:
-        require_min_lines(counts.lines_landed, counts.min_lines)
-        write_table(landed, target or f"{job_dir(spark, 'ingest_trips', data_dir)}/landed_lines")
-    finally:
-        landed.unpersist()
-    return counts.to_df(spark)
+    return ingest_lines(read_table(spark, data_dir, tp.CURRENT), target or f"{job_dir(spark, 'ingest_trips', data_dir)}/landed_lines")
 
 
 INGEST_TRIPS_SQL = """
@@ -128,8 +132,8 @@ def pickup_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict-parse report: cleaned lines examined and those with unreadable pickup text.
 
     Only lines that passed the earlier rules are checked, so junk pickup text
-    on a zero-fare line is no offence.  :func:`strict_clean_trips` stops the
-    run on this report.
+    on a zero-fare line is no offence.  :func:`write_clean_stage` stops the
+    run on such lines.
     """
     return pickup_strict_check(tp.cleaned_lines(tp.landed_table(spark, data_dir, tp.CURRENT)))
 
@@ -140,20 +144,39 @@ FROM assessed WHERE step >= 5
 """
 
 
-def strict_clean_trips(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Clean with strict pickup parsing: fail before any write when a cleaned pickup is unreadable.
+def write_clean_stage(cleaned: DataFrame, target: str) -> DataFrame:
+    """Write cleaned lines to ``target`` as a CSV stage, replacing it, if every pickup can be read as a time.
+
+    Otherwise nothing is written there: an earlier stage stays as it was, and the error says how many
+    lines are unreadable.  Returns the lines written, pickups as times.
+    """
+    lines = materialize(cleaned.withColumn("tpep_pickup_datetime", to_wallclock(F.col("tpep_pickup_datetime"))), "clean_lines")
+    checked = lines.agg(F.count("*").alias("rows"), F.count_if(F.col("tpep_pickup_datetime").isNull()).alias("offenders")).first()
+    if checked["offenders"]:
+        raise StrictParseFailed(f"{checked['offenders']} of {checked['rows']} cleaned lines have unreadable pickup text")
+    write_csv_stage(lines, target)
+    return lines
+
 
-    Otherwise the cleaned lines are written to ``target`` as a CSV stage
-    (replacing it) and returned as written.
+def strict_clean_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the feed that checks its lines, and write the clean stage only if every pickup is readable.
+
+    Fails before any write when fewer than 1,000 lines land or a cleaned line's pickup text is no time.
     """
-    cleaned = tp.cleaned_lines(tp.landed_table(spark, data_dir, tp.CURRENT))
-    row = pickup_strict_check(cleaned).first()
-    if row["offenders"] > 0:
-        raise StrictParseFailed(
-            f"{row['offenders']} of {row['checked_rows']} cleaned lines have unreadable pickup text"
-        )
-    write_csv_stage(cleaned, target)
-    return cleaned
+    landed, counts = land_and_count(read_table(spark, data_dir, tp.CHECKED))
+    try:
+        require_min_lines(counts.lines_landed, counts.min_lines)
+        return write_clean_stage(tp.cleaned_lines(landed), target or f"{job_dir(spark, 'strict_clean_trips', data_dir)}/clean_csv")
+    finally:
+        landed.unpersist()
+
+
+STRICT_CLEAN_TRIPS_SQL = tp.CHECKED_TRIPS_CTE_SQL + """
+SELECT record_id, page_id, vendorid, pickup_ts AS tpep_pickup_datetime, tpep_dropoff_datetime,
+  passenger_count, distance_num AS trip_distance, fare_num AS fare_amount, payment_type,
+  pulocationid, dolocationid, tip_amount, total_amount
+FROM assessed WHERE step >= 5
+"""
 
 
 def _funnel_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

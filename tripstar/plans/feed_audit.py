@@ -178,3 +178,57 @@ SELECT p.page_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE p.pickup_ts IS NULL)
   COUNT(*) FILTER (WHERE p.pickup_ts < r.prior_max - INTERVAL 1 HOUR) AS late_lines
 FROM parsed p JOIN prior r ON r.page_id = p.page_id GROUP BY p.page_id
 """
+
+
+def reconcile_pages(fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Compare what the request log and the landed lines say about each page that either knows.
+
+    ``lines`` has page_id and record_id of every landed line, repeats included.  A page is complete when each of its
+    lines is there once for every successful request.
+    """
+    ok = F.col("outcome") == "ok"
+    requests = fetches.groupBy("page_id").agg(
+        F.count_if(ok).alias("ok_requests"), F.sum(F.when(ok, F.coalesce("bytes_received", F.lit(0)))).alias("bytes")
+    )
+    copies = lines.groupBy("page_id", "record_id").agg(F.count("*").alias("n"))
+    pages = copies.groupBy("page_id").agg(
+        F.sum("n").alias("line_rows"), F.count("*").alias("distinct_lines"), F.min("n").alias("fewest"), F.max("n").alias("most")
+    )
+    both = requests.join(pages, "page_id", "full").fillna(0, ["ok_requests", "line_rows", "distinct_lines"])
+    none_asked, none_landed = F.col("ok_requests") == 0, F.col("line_rows") == 0
+    status = (
+        F.when(none_asked & none_landed, "not_landed")
+        .when(none_landed, "no_lines")
+        .when(none_asked, "not_logged")
+        .when((F.col("fewest") == F.col("ok_requests")) & (F.col("most") == F.col("ok_requests")), "complete")
+        .otherwise("uneven")
+    )
+    size = F.when(~none_asked & ~none_landed, F.col("bytes") / F.col("line_rows"))
+    return both.select("page_id", "ok_requests", "line_rows", "distinct_lines", size.alias("bytes_per_line"), status.alias("status"))
+
+
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pages of both feed formats that are missing, unlogged or landed incompletely."""
+    place = ("page_id", "record_id")
+    lines = read_table(spark, data_dir, tp.CURRENT).select(*place).union(read_table(spark, data_dir, tp.LEGACY).select(*place))
+    return reconcile_pages(read_table(spark, data_dir, "feed_fetches"), lines)
+
+
+LANDING_RECONCILIATION_SQL = """
+WITH lines AS (SELECT page_id, record_id FROM trip_records UNION ALL SELECT page_id, record_id FROM legacy_trip_records),
+known AS (SELECT page_id FROM lines UNION SELECT page_id FROM feed_fetches),
+counted AS (
+  SELECT k.page_id,
+    (SELECT COUNT(*) FROM feed_fetches f WHERE f.page_id = k.page_id AND outcome = 'ok') AS ok_requests,
+    (SELECT SUM(coalesce(bytes_received, 0)) FROM feed_fetches f WHERE f.page_id = k.page_id AND outcome = 'ok') AS bytes,
+    (SELECT COUNT(*) FROM lines l WHERE l.page_id = k.page_id) AS line_rows,
+    (SELECT COUNT(DISTINCT record_id) FROM lines l WHERE l.page_id = k.page_id) AS distinct_lines,
+    (SELECT COUNT(*) FROM (SELECT record_id, COUNT(*) AS n FROM lines l WHERE l.page_id = k.page_id GROUP BY record_id)
+      WHERE n != (SELECT COUNT(*) FROM feed_fetches f WHERE f.page_id = k.page_id AND outcome = 'ok')) AS odd_lines
+  FROM known k)
+SELECT page_id, ok_requests, line_rows, distinct_lines,
+  CASE WHEN ok_requests > 0 AND line_rows > 0 THEN bytes / line_rows END AS bytes_per_line,
+  CASE WHEN ok_requests = 0 AND line_rows = 0 THEN 'not_landed' WHEN line_rows = 0 THEN 'no_lines'
+    WHEN ok_requests = 0 THEN 'not_logged' WHEN odd_lines = 0 THEN 'complete' ELSE 'uneven' END AS status
+FROM counted
+"""

@@ -236,8 +236,8 @@ class PipelineConfig:
     ``min_lines``: landed-line gate over all feeds together (0 turns it off).
     ``row_limit``: keep only the first N landed lines of each feed, in feed order.
     ``strict_pickup``: fail before writing the star when a cleaned line's pickup
-    text cannot be read.  ``key_base``: first key (0 or 1).  ``sparse_keys``:
-    key members by the position of their first trip.  ``join``: ``"left"`` or
+    text cannot be read.  ``key_base``: first key (0 or 1).  ``sparse_keys``: names of
+    the dimensions whose members are keyed by the position of their first trip; others are numbered without gaps.  ``join``: ``"left"`` or
     ``"inner"`` key lookups.  ``unknown_payment``: one unknown payment member
     when the input has no payment column (time keys then start at 1).
     ``describe``: also report count, deviation and exact quartiles.
@@ -247,7 +247,7 @@ class PipelineConfig:
     row_limit: int | None = None
     strict_pickup: bool = False
     key_base: int = 0
-    sparse_keys: bool = False
+    sparse_keys: tuple[str, ...] = ()
     join: str = "left"
     unknown_payment: bool = True
     describe: bool = False
@@ -273,27 +273,20 @@ def _land_all(
 def _dimensions(
     kept: DataFrame, kept_groups: DataFrame, config: PipelineConfig
 ) -> tuple[Dimension, Dimension]:
-    base = config.key_base
-    if "payment_type" not in kept.columns:
-        if not config.unknown_payment:
-            raise ValueError("trips have no payment_type column")
-        time_base = 1
-        if config.sparse_keys:
-            dt = sparse_dimension(kept, TIME_KEYS, "time_id", time_base)
-        else:
-            members = kept_groups.groupBy(*TIME_KEYS).agg(F.min("_first").alias("_first"))
-            dt = number_members(members, TIME_KEYS, "time_id", time_base, materialize=False)
-        return dt, unknown_payment_dimension(kept.sparkSession)
-    if config.sparse_keys:
-        return (
-            sparse_dimension(kept, TIME_KEYS, "time_id", base),
-            sparse_dimension(kept, PAYMENT_KEYS, "payment_id", base),
-        )
-    dims = []
-    for keys, id_col in ((TIME_KEYS, "time_id"), (PAYMENT_KEYS, "payment_id")):
+    unknown = "payment_type" not in kept.columns
+    if unknown and not config.unknown_payment:
+        raise ValueError("trips have no payment_type column")
+
+    def dimension(name: str, keys: tuple[str, ...], id_col: str, base: int) -> Dimension:
+        if name in config.sparse_keys:
+            return sparse_dimension(kept, keys, id_col, base)
         members = kept_groups.groupBy(*keys).agg(F.min("_first").alias("_first"))
-        dims.append(number_members(members, keys, id_col, base, materialize=False))
-    return dims[0], dims[1]
+        return number_members(members, keys, id_col, base, materialize=False)
+
+    time = dimension("dim_time", TIME_KEYS, "time_id", 1 if unknown else config.key_base)
+    if unknown:
+        return time, unknown_payment_dimension(kept.sparkSession)
+    return time, dimension("dim_payment", PAYMENT_KEYS, "payment_id", config.key_base)
 
 
 def build_star_schema(
@@ -312,20 +305,34 @@ def build_star_schema(
     ``reports``, replacing those of an earlier build.
     """
     config = config or PipelineConfig()
+    return build_from_landed(spark, land_feeds(raws, target, config), target, config)
+
+
+def land_feeds(raws: dict[str, DataFrame], target: str, config: PipelineConfig) -> dict[str, LandingCounts]:
+    """Land each feed under ``target``; fails before any write when fewer than ``min_lines`` lines land in total."""
     landed_frames, landing = _land_all(raws, config)
     try:
         require_min_lines(sum(c.lines_landed for c in landing.values()), config.min_lines)
-        paths = {}
         for name, landed in landed_frames.items():
-            paths[f"landed_{name}"] = f"{target}/landed/{name}"
-            write_table(landed, paths[f"landed_{name}"])
+            write_table(landed, f"{target}/landed/{name}")
     finally:
         for landed in landed_frames.values():
             landed.unpersist()
+    return landing
 
+
+def build_from_landed(
+    spark: SparkSession, landing: dict[str, LandingCounts], target: str, config: PipelineConfig, star: str | None = None
+) -> StarBuild:
+    """One star over the feeds that ``landing`` names, from their landed lines under ``target``.
+
+    The star's tables and reports go to the folder ``star``, or to ``target`` itself.
+    """
+    paths = {f"landed_{name}": f"{target}/landed/{name}" for name in landing}
+    target = star or target
     funnels: dict[str, DataFrame] = {}
     profiles, kept_frames = [], []
-    for name in raws:
+    for name in landing:
         landed = spark.read.parquet(paths[f"landed_{name}"])
         plan = rules.RulePlan.for_frame(landed)
         if config.strict_pickup:
@@ -388,6 +395,24 @@ def all_formats_star_build(spark: SparkSession, data_dir: str, target: str | Non
     return _build_job(spark, data_dir, [tp.CURRENT, tp.LEGACY], "all_formats_star_build", target)
 
 
+#: Keys from 1, inner lookups, payment codes keyed by position: the mix of choices that an older variant of the job makes.
+MIXED_KEYS = PipelineConfig(key_base=1, join="inner", sparse_keys=("dim_payment",))
+
+
+def star_build_with_options(
+    spark: SparkSession, data_dir: str, target: str | None = None, config: PipelineConfig = MIXED_KEYS
+) -> DataFrame:
+    """The whole current-feed job with the keys and lookups that ``config`` asks for; the fact rows as written."""
+    raws = {tp.CURRENT: read_table(spark, data_dir, tp.CURRENT)}
+    return build_star_schema(spark, raws, target or f"{job_dir(spark, 'star_build_with_options', data_dir)}/star", config).fact
+
+
+def star_counts_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the three tables of one star over the kept trips of both feed formats."""
+    raws = {t: read_table(spark, data_dir, t) for t in (tp.CURRENT, tp.LEGACY)}
+    return build_star_schema(spark, raws, f"{job_dir(spark, 'star_counts_all_formats', data_dir)}/star").star_counts
+
+
 # Cross-check SQL (DuckDB dialect) for the star tables over kept trips.
 _MEMBERS_SQL = """,
 time_members AS (
@@ -456,3 +481,11 @@ _ALL_FORMATS_KEPT_SQL = (
     "kept AS (SELECT * FROM current_trips UNION ALL BY NAME SELECT * FROM legacy_trips)"
 )
 ALL_FORMATS_STAR_BUILD_SQL = _ALL_FORMATS_KEPT_SQL + _MEMBERS_SQL.format(base=0) + "SELECT * FROM fact"
+STAR_COUNTS_ALL_FORMATS_SQL = _ALL_FORMATS_KEPT_SQL + _MEMBERS_SQL.format(base=0) + STAR_COUNTS_SQL.removeprefix(STAR_FROM_ZERO_CTE_SQL)
+STAR_BUILD_WITH_OPTIONS_SQL = f"""
+WITH sparse AS ({DIM_PAYMENT_SPARSE_SQL}), dim_time AS ({DIM_TIME_SQL}), kept AS ({tp.CURRENT_TRIPS_CTE_SQL} SELECT * FROM kept)
+SELECT t.time_id + 1 AS time_id, p.payment_id, k.fare_amount, k.trip_distance, k.trip_duration_minutes,
+  k.speed_mph, k.fare_per_mile, k.passenger_count
+FROM kept k JOIN dim_time t USING (pickup_hour, pickup_day_of_week, is_weekend)
+JOIN sparse p ON k.payment_type IS NOT DISTINCT FROM p.payment_type
+"""

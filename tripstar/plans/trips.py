@@ -35,6 +35,7 @@ TRIP_COLUMNS = (
 
 CURRENT = "trip_records"
 LEGACY = "legacy_trip_records"
+CHECKED = "checked_trip_records"
 
 
 def _present(df: DataFrame, names) -> list[str]:
@@ -152,6 +153,7 @@ kept AS (
 CURRENT_TRIPS_CTE_SQL = "WITH " + _assessed_cte_sql(CURRENT, False).replace(
     "{zone_cols}", "pulocationid, dolocationid, "
 )
+CHECKED_TRIPS_CTE_SQL = CURRENT_TRIPS_CTE_SQL.replace(CURRENT, CHECKED)
 LEGACY_TRIPS_CTE_SQL = "WITH " + _assessed_cte_sql(LEGACY, True).replace(
     "{zone_cols}",
     "pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, ",

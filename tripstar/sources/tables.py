@@ -1,7 +1,7 @@
 """Declared schemas of the landed feed tables and how to read them.
 
 A feed folder holds one Parquet table per name (``trip_records``,
-``legacy_trip_records``, ``feed_fetches``, ``taxi_zones``).  Tables are read
+``legacy_trip_records``, ``checked_trip_records``, ``feed_fetches``, ``taxi_zones``).  Tables are read
 with their declared types.  A declared column that the files do not have is left
 out, so jobs notice that it is missing instead of working on nulls.
 """
@@ -54,6 +54,7 @@ TAXI_ZONES = _schema(
 SCHEMAS = {
     "trip_records": TRIP_RECORDS,
     "legacy_trip_records": LEGACY_TRIP_RECORDS,
+    "checked_trip_records": TRIP_RECORDS,
     "feed_fetches": FEED_FETCHES,
     "taxi_zones": TAXI_ZONES,
 }
