@@ -7,8 +7,9 @@ from pyspark.sql import types as T
 from tripstar.operators import rules
 from tripstar.operators.star import build_star
 from tripstar.plans import trips as tp
-from tripstar.plans.stages import land_remote_pages
+from tripstar.plans.stages import ingest_remote_pages, land_remote_pages
 from tripstar.sources.csv import LongLinesFound, read_csv_stage, scan_csv, write_csv_stage
+from tripstar.sources.landing import GateFailed
 from tripstar.sources.remote import FetchFailed, fetch_with_retries, parse_page
 
 # Invented trip lines, one per edge case; `case` labels the row.
@@ -277,3 +278,53 @@ def test_parse_page_keeps_surplus_fields_in_overflow():
     body = b"a,b\n1,2\n3,4,extra,more\n5\n"
     rows = list(parse_page(body, ["a", "b", "overflow"]))
     assert rows == [("1", "2", None, 0), ("3", "4", "extra,more", 1), ("5", None, None, 2)]
+
+
+def test_scan_fails_when_a_time_column_is_absent(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("record_id,pickup\n1,2019-03-10 02:30:00.123456\n2,03/10/2019 02:30:00 am\n3,soon\n")
+    schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("pickup", T.StringType())])
+    with pytest.raises(ValueError, match="dropoff"):
+        scan_csv(spark, str(tmp_path / "a.csv"), schema, timestamps=["pickup", "dropoff"])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where this hour was skipped
+    try:
+        rows = scan_csv(spark, str(tmp_path / "a.csv"), schema, timestamps=["pickup"]).orderBy("record_id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [str(r.pickup) for r in rows] == ["2019-03-10 02:30:00.123456", "2019-03-10 02:30:00", "None"]
+
+
+def served(tmp_path, spark, pages):
+    """Addresses of invented pages of (record_id, fare text) lines."""
+    urls = []
+    for i, lines in enumerate(pages):
+        path = tmp_path / f"served-{i}.csv"
+        path.write_text("record_id,fare_amount\n" + "".join(f"{line}\n" for line in lines))
+        urls.append((path.resolve().as_uri(),))
+    return spark.createDataFrame(urls, "url string")
+
+
+FARES = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("fare_amount", T.StringType()), T.StructField("overflow", T.StringType())])
+
+
+def test_remote_lines_are_landed_once_and_counted(spark, tmp_path):
+    pages = [[f"{i},1.5" for i in range(600)], [f"{i},1.5" for i in range(400, 1000)] + ["7,1.5", "1,2,", "2,2,note"]]
+    counts = ingest_remote_pages(served(tmp_path, spark, pages), str(tmp_path / "landed"), FARES)
+    assert tuple(counts.first()) == (1203, 2, 201, 1000, True)
+    assert sorted(r.record_id for r in spark.read.parquet(str(tmp_path / "landed")).collect()) == list(range(1000))
+    urls = [r.url for r in served(tmp_path, spark, pages).collect()]
+    assert land_remote_pages(spark, urls, str(tmp_path / "listed"), FARES).where("overflow is null").count() == 1000
+
+
+def test_remote_ingestion_fails_before_it_replaces_lines(spark, tmp_path):
+    target = str(tmp_path / "landed")
+    ingest_remote_pages(served(tmp_path, spark, [[f"{i},1" for i in range(1000)]]), target, FARES)
+    with pytest.raises(GateFailed):
+        ingest_remote_pages(served(tmp_path, spark, [["1,1"]]), target, FARES)
+
+    def refused(url, timeout):
+        raise urllib.error.URLError("refused")
+
+    with pytest.raises(Exception, match="failed 3 times"):
+        ingest_remote_pages(served(tmp_path, spark, [["1,1"]]), target, FARES, opener=refused)
+    assert spark.read.parquet(target).count() == 1000

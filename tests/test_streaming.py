@@ -7,7 +7,8 @@ from tests.compare import same_rows
 from tripstar.operators import rules
 from tripstar.plans import trips as tp
 from tripstar.sources.landing import land_lines
-from tripstar.sources.tables import TRIP_RECORDS
+from tripstar.sources.tables import TRIP_RECORDS, read_table
+from tripstar.streaming import restart
 from tripstar.streaming import trips as st
 
 
@@ -127,3 +128,19 @@ def test_clock_errors_do_not_move_the_watermark(spark, tmp_path):
     st.hourly_counts_watermarked_stream(spark, str(tmp_path), out, str(tmp_path / "ckpt"), files_per_batch=1, fetches=fetches)
     counted = {str(r.window_start): r.trips for r in st.latest_window_counts(spark, out).collect()}
     assert counted == {f"2019-01-07 {h}:00:00": 1 for h in ("08", "09", "10")}
+
+
+def test_restarted_stream_loses_and_doubles_nothing(spark, sf0001, tmp_path):
+    lines = read_table(spark, sf0001, tp.CURRENT)
+    middle = lines.agg(F.percentile_approx("page_id", 0.5)).first()[0]
+    runs = [lines.where(F.col("page_id") <= middle), lines.where(F.col("page_id") >= middle)]  # the middle page comes twice
+    kept = restart.kept_trips_over_runs(spark, runs, str(tmp_path))
+    expected = tp.feed_kept_trips(spark, sf0001).withColumn("stream_run", F.when(F.col("page_id") <= middle, 1).otherwise(2).cast("long"))
+    assert restart.same_rows(kept, expected)
+    assert not restart.same_rows(kept, expected.union(expected.limit(1)))
+
+
+def test_a_difference_between_the_streams_is_an_error(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(restart, "same_rows", lambda a, b: False)
+    with pytest.raises(restart.StreamsDiffer):
+        restart.kept_trips_over_runs(spark, [read_table(spark, sf0001, tp.CURRENT)], str(tmp_path))

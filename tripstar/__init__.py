@@ -8,4 +8,4 @@ profiles, distributed ordering helpers), ``plans`` composes them into the
 jobs a data team runs, and ``streaming`` runs the cleaning continuously.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

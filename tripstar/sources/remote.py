@@ -25,6 +25,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,3 +218,31 @@ def read_pages(
         for f in schema.fields
     ]
     return raw.select(*typed, PAGE_COL, LINE_COL)
+
+
+def fetch_pages(
+    addresses: DataFrame,
+    schema: T.StructType,
+    attempts: int = DEFAULT_ATTEMPTS,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    retry_on: str = "connection",
+    opener: Callable[..., object] = urllib.request.urlopen,
+) -> DataFrame:
+    """Fetch the CSV pages whose URLs stand in the column ``url`` of ``addresses``, spread over the executors.
+
+    The addresses never come to the driver, and a task fetches one page at a time.  Fields are typed by ``schema``;
+    surplus fields go to its column ``overflow``.  A page that keeps failing fails the job.
+    """
+    names = schema.fieldNames()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url in batch.column(0).to_pylist():
+                body = fetch_with_retries(url, attempts, timeout, retry_on, opener)
+                rows = list(parse_page(body, names))
+                columns = list(zip(*rows))[:-1] if rows else [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=names)
+
+    spread = addresses.select("url").where("url is not null").repartition(F.xxhash64("url"))
+    raw = spread.mapInArrow(fetch, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    return raw.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields))

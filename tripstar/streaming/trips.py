@@ -1,9 +1,8 @@
 """Cleaning trip lines continuously as pages land (Structured Streaming).
 
 Landed pages arrive as Parquet files in a folder.  A stream drops lines with
-surplus fields, drops exact repeat landings with ``dropDuplicates`` over all
-columns (state kept in the state store, partitioned by the line's hash across
-the cluster), and applies the same rules as the batch jobs, so after all
+surplus fields, drops exact repeat landings by record_id and a digest of all columns (kept in the
+state store, partitioned across the cluster), and applies the same rules as the batch jobs, so after all
 input the outputs equal the batch results.  No line is dropped for arriving
 late, except in :func:`hourly_counts_watermarked_stream`, whose purpose is to drop
 lines behind a lateness watermark.
@@ -42,8 +41,13 @@ def read_line_stream(
 
 
 def landed_stream(lines: DataFrame) -> DataFrame:
-    """Lines without surplus fields, each exact repeat landing dropped."""
-    return lines.where(F.col("overflow").isNull()).dropDuplicates()
+    """Lines without surplus fields, each exact repeat landing dropped.
+
+    The state store keeps each line's ``record_id`` and a digest of its fields, not the line.
+    """
+    fields = F.to_json(F.struct(*lines.columns), {"ignoreNullFields": "false"})
+    digested = lines.where(F.col("overflow").isNull()).withColumn("_digest", F.unhex(F.md5(fields)))
+    return digested.dropDuplicates(["record_id", "_digest"]).drop("_digest")
 
 
 def kept_trip_stream(lines: DataFrame) -> DataFrame:
