@@ -219,19 +219,24 @@ def _load(path: str) -> tuple[Vocabulary, PieceEncoder]:
     return _encoder(path, os.path.getmtime(path))
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(
+    df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", keep: list[str] | None = None
+) -> DataFrame:
     """Add the column ``ids``: the token ids of ``text`` as packed little-endian unsigned 32-bit integers.
 
     ``ranks_path`` names a rank file that every executor can open.  Null and empty
     texts give no ids (an empty binary).  Each match of the split pattern is encoded
     on its own; special tokens are ordinary text.  An input column called like
-    ``ids`` is replaced; all others stay.
+    ``ids`` is replaced; all others stay, or those that ``keep`` names.  Texts that follow each other
+    in several copies are encoded once.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(_load(ranks_path)[1].encode_column(texts), pa.binary())]
+        distinct = texts.dictionary_encode(null_encoding="encode")
+        packed = pa.array(_load(ranks_path)[1].encode_column(distinct.dictionary), pa.binary())
+        return [packed.take(distinct.indices)]
 
-    return add_columns(df, text, compute, [T.StructField(ids, T.BinaryType())])
+    return add_columns(df, text, compute, [T.StructField(ids, T.BinaryType())], keep)
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:

@@ -8,7 +8,7 @@ once.  Texts with other white space next to a space are cut by the pattern itsel
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import pyarrow as pa
@@ -23,8 +23,10 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 #: All white space of the pattern and of Python; no such character lies above U+3000.
 WHITE = frozenset(c for c in map(chr, range(0x3001)) if c.isspace() or regex.match(r"\s", c))
 
-#: Distinct words a Python worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Bytes of encoded words after which a Python worker forgets those not seen for as long.
+CACHED_BYTES = 64_000_000
+#: About what a remembered word takes beside its characters and ids.
+WORD_BYTES = 200
 
 
 def split(string: str) -> list[str]:
@@ -44,13 +46,31 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         #: Ids of a word with the space before it; None where the cut would be wrong.
         self._inner: dict[str, bytes | None] = {"": None}
         #: Ids of the first word of a text.
         self._first: dict[str, bytes | None] = {"": b""}
+        #: Words that were known before; one that is seen again moves back.
+        self._old_inner: dict[str, bytes | None] = {}
+        self._old_first: dict[str, bytes | None] = {}
+        self._held = 0
+
+    def _age(self) -> None:
+        """Make the known words old ones, and forget those that were old already."""
+        self._old_inner, self._old_first = self._inner, self._first
+        self._inner, self._first, self._held = {"": None}, {"": b""}, 0
+
+    def _keep(self, known: dict[str, bytes | None], words: Iterable[str], ids: Iterable[bytes | None]) -> None:
+        for word, packed in zip(words, ids):
+            known[word] = packed
+            self._held += len(word) + len(packed or b"") + WORD_BYTES
+
+    def _recall(self, words: set[str], known: dict[str, bytes | None], old: dict[str, bytes | None]) -> None:
+        """Take the words that are known, or were, out of ``words``."""
+        words.difference_update(known)
+        seen = words & old.keys()
+        self._keep(known, seen, [old[w] for w in seen])
+        words.difference_update(seen)
 
     def _encode_all(self, strings: list[str]) -> list[bytes]:
         cut = [split(s) for s in strings]
@@ -63,7 +83,8 @@ class PieceEncoder:
             else:
                 ids[match] = known
         ids.update(zip(fresh, self._encode(fresh), strict=True))
-        self._inner.update((m[1:], ids[m]) for m in fresh if m[0] == " " and m[1:].isalpha())
+        spaced = [m for m in fresh if m[0] == " " and m[1:].isalpha()]
+        self._keep(self._inner, [m[1:] for m in spaced], [ids[m] for m in spaced])
         return [ids[ms[0]] if len(ms) == 1 else b"".join([ids[m] for m in ms]) for ms in cut]
 
     def _learn(self, texts: list[str]) -> None:
@@ -74,20 +95,19 @@ class PieceEncoder:
             head, *words = text.split(" ")
             first.add(head)
             inner.update(words)
-        inner.difference_update(self._inner)
-        first.difference_update(self._first)
+        self._recall(inner, self._inner, self._old_inner)
+        self._recall(first, self._first, self._old_first)
         self._inner.update((w, None) for w in inner if w[0] in WHITE or w[-1] in WHITE)
         self._first.update((w, None) for w in first if w[-1] in WHITE)
-        inner.difference_update(self._inner)
-        first.difference_update(self._first)
-        inner_words, first_words = list(inner), list(first)
+        inner_words = [w for w in inner if w not in self._inner]
+        first_words = [w for w in first if w not in self._first]
         ids = self._encode_all([" " + w for w in inner_words] + first_words)
-        self._inner.update(zip(inner_words, ids))
-        self._first.update(zip(first_words, ids[len(inner_words) :]))
+        self._keep(self._inner, inner_words, ids)
+        self._keep(self._first, first_words, ids[len(inner_words) :])
 
     def _encode_part(self, texts: list[str]) -> list[bytes]:
-        if len(self._inner) + len(self._first) > CACHED_WORDS:
-            self._forget()
+        if self._held > CACHED_BYTES:
+            self._age()
         self._learn(texts)
         known, out = self._inner, []
         odd: dict[int, str] = {}

@@ -7,7 +7,9 @@ import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,6 +59,19 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_CHARS) -> Iterat
         yield kept
 
 
+def small_batches(batch: pa.RecordBatch, column: int, size: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in batches whose ``column`` has about ``size`` bytes (a longer value stands alone)."""
+    values = batch.column(column)
+    if pa.types.is_list(values.type):
+        sizes = pc.multiply(pc.list_value_length(values), 8)
+    else:
+        sizes = pc.binary_length(values)
+    part = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    for begin, end in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(begin, end - begin)
+
+
 def add_columns(
     df: DataFrame,
     column: str,
@@ -64,26 +79,27 @@ def add_columns(
     added: list[T.StructField],
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Append columns computed from ``column`` one Arrow batch at a time.
+    """Append columns computed from ``column``, a few million characters at a time.
 
-    ``keep`` names the input columns that go with the result (all of them when
+    The column goes to Python once, and comes back only if it is kept.  ``keep`` names the input columns that go with the result (all of them when
     None); an input column that has the name of an added one is replaced.
     """
     names = {f.name.lower() for f in added}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in names]
-    source = fresh_name(df, "input_text")
     fields = [f for f in df.schema.fields if f.name in kept]
     order = [f.name for f in fields]
+    chosen = [df[f"`{c}`"] for c in order]
+    if column in order:
+        at = order.index(column)
+    else:
+        at = len(order)
+        chosen.append(df[f"`{column}`"].alias(fresh_name(df, "input_text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = compute(batch.column(len(order)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(order)], *new], names=[*order, *(f.name for f in added)]
-            )
+        for whole in batches:
+            for batch in small_batches(whole, at):
+                new = compute(batch.column(at))
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(order)], *new], names=[*order, *(f.name for f in added)])
 
     ship_package(df.sparkSession)
-    quoted = [df[f"`{c}`"] for c in order]
-    return df.select(*quoted, df[f"`{column}`"].alias(source)).mapInArrow(
-        run, T.StructType([*fields, *added])
-    )
+    return df.select(*chosen).mapInArrow(run, T.StructType([*fields, *added]))

@@ -11,6 +11,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.pieces import PieceEncoder
-from tripstar.llm.tables import read_corpus, ship_package
+from tripstar.llm.tables import read_corpus, ship_package, small_batches
 from tripstar.session import run_dir
 
 #: Token that ends every document.
 END_ID = 2
 
+#: Words that go to the tokenizer as one string.
+ROW_WORDS = 512
+
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -41,9 +45,21 @@ def _encoder(path: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+    for token, number in tokenizer.get_vocab().items():
+        opens[number] = token.startswith("\u0120")
+
     def encode(matches: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(matches, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        # Words with a space before them are handed over in rows; the space tells them apart again.
+        rowed = [m[0] == " " and m[1:].isalpha() for m in matches]
+        words = [m for m, row in zip(matches, rowed) if row]
+        rows = ["".join(words[i : i + ROW_WORDS]) for i in range(0, len(words), ROW_WORDS)]
+        ids = np.fromiter(chain.from_iterable(x.ids for x in tokenizer.encode_batch_fast(rows, add_special_tokens=False)), "<u4")
+        packed, cuts = ids.tobytes(), [*(np.flatnonzero(opens[ids]) * 4).tolist(), 4 * len(ids)]
+        own = (packed[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+        others = tokenizer.encode_batch_fast([m for m, row in zip(matches, rowed) if not row], add_special_tokens=False)
+        rest = (np.array(x.ids, "<u4").tobytes() for x in others)
+        return [next(own) if row else next(rest) for row in rowed]
 
     return PieceEncoder(encode)
 
@@ -60,7 +76,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, end = 0, np.uint32(end_id).tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole, 1)):
             packed = _encoder(tokenizer_path).encode_column(batch.column(1))
             counts = np.fromiter((len(p) // 4 + 1 for p in packed), np.int64, len(packed))
             offsets = np.append(0, np.cumsum(counts))
