@@ -148,3 +148,27 @@ def test_mix_uses_whole_epochs_and_fits_the_budget(spark):
     assert 1.4 * total < used <= 1.5 * total
     assert mixed.agg(F.min("copies"), F.max("copies")).first()[0] >= 1
     assert mixing.mix(docs.limit(0), mixing.document_levels()).count() == 0
+
+
+def test_texts_without_spaces_are_compared_by_characters(spark):
+    """Made-up Chinese characters in random order: one text twice with one character changed, and another text."""
+    rng = random.Random(3)
+    text, other = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(2))
+    docs = spark.createDataFrame([(1, text), (2, text[:999] + "\u4e00" + text[1000:]), (3, other)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+
+
+def test_pages_of_one_template_are_not_all_paired(spark, monkeypatch):
+    """Made-up pages with 174 words in common and 26 of their own, just too different to be copies."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    common, pairs = [word() for _ in range(174)], []
+    similar = near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda sets, found: pairs.append(found.count()) or similar(sets, found))
+    pages = [" ".join([*common, *(word() for _ in range(26))]) for _ in range(600)]
+    copies = [f"{word()} {pages[5]}", f"{pages[5]} {word()}"]
+    docs = spark.createDataFrame(list(enumerate(pages + copies)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert classes == {i: i for i in range(600)} | {600: 5, 601: 5}
+    assert sum(pairs) < 20 * len(pages)

@@ -68,15 +68,22 @@ def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(found, "unsettled")
 
 
-def across(keyed: DataFrame, outline: str, near: Callable[[Column, Column], Column]) -> DataFrame:
+def across(keyed: DataFrame, outline: str, near: Callable[[Column, Column], Column], lead: str | None = None) -> DataFrame:
     """Pairs (a, b), a < b, of items from different groups that share a key; one of them is outside.
 
     ``keyed`` has ``copy``, ``root``, ``outside``, ``key`` and the column ``outline``, from
-    which ``near`` tells whether two items can be linked at all.
+    which ``near`` tells whether two items can be linked at all.  With ``lead``, a column that says for each row
+    whether it may lead a pair, only pairs with a leading row are made.
     """
     def named(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(*(F.col(c).alias(f"{c}_{side}") for c in ("key", "copy", "root")), F.col(outline).alias(side))
 
-    x, y = named(keyed.where("outside"), "x"), named(keyed, "y")
-    pairs = x.join(y, (F.col("key_x") == F.col("key_y")) & (F.col("root_x") != F.col("root_y")) & near(F.col("x"), F.col("y")))
-    return pairs.select(F.least("copy_x", "copy_y").alias("a"), F.greatest("copy_x", "copy_y").alias("b")).distinct()
+    def paired(outside: DataFrame, others: DataFrame) -> DataFrame:
+        x, y = named(outside, "x"), named(others, "y")
+        pairs = x.join(y, (F.col("key_x") == F.col("key_y")) & (F.col("root_x") != F.col("root_y")) & near(F.col("x"), F.col("y")))
+        return pairs.select(F.least("copy_x", "copy_y").alias("a"), F.greatest("copy_x", "copy_y").alias("b"))
+
+    outside = keyed.where("outside")
+    if lead is None:
+        return paired(outside, keyed).distinct()
+    return paired(outside.where(lead), keyed).union(paired(outside, keyed.where(lead))).distinct()

@@ -143,6 +143,10 @@ def rarest_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Two sets that reach ``similarity`` share at least one of these.  Rare means a low
     counter in a sketch of fixed size; any order common to all sets keeps the result whole.
     The outline holds the set's size and its parities, packed into longs.
+
+    ``leads`` tells that few shingles of the set come before the key.  For the first shingle that two similar
+    sets share, this holds for at least one of them: whatever comes before it is not shared.  Pages of one
+    template that differ a little too much never lead, so they are not paired with each other.
     """
     slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1))
     counts = sets.select(F.explode("held").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
@@ -150,7 +154,7 @@ def rarest_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sketch[counts["slot"].to_numpy()] = counts["count"].to_numpy()
 
     def rarest(held: pa.Array) -> list[pa.Array]:
-        values, sizes, outlines = [np.empty(0, np.int32)], [], [np.empty(0, np.int64)]
+        values, sizes, outlines, leading = [np.empty(0, np.int32)], [], [np.empty(0, np.int64)], []
         for shingles in held:
             shingles = shingles.values.to_numpy()
             odd = np.bincount(shingles.view(np.uint32) >> 23, minlength=PARTS) & 1
@@ -159,12 +163,18 @@ def rarest_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
             # All but as many as any similar set must share, and one more.
             values.append(shingles[order[: len(order) - int(np.ceil(similarity * len(order) - 1e-9)) + 1]])
             sizes.append(len(values[-1]))
+            # Of n shingles, p before the key: with p before it in both sets, they share n - p of n + p at most.
+            leading.append(int(len(shingles) * (1 - similarity) / (1 + similarity) + 1e-9) + 1)
         words = np.full(len(sizes), 1 + PARTS // 64)
-        return [_lists(np.concatenate(values), np.array(sizes, np.int64), pa.int32()), _lists(np.concatenate(outlines), words, pa.int64())]
+        keys, outline = _lists(np.concatenate(values), np.array(sizes, np.int64), pa.int32()), _lists(np.concatenate(outlines), words, pa.int64())
+        return [keys, outline, pa.array(leading, pa.int32())]
 
     kept = [c for c in sets.columns if c != "held"]
-    added = [T.StructField("keys", T.ArrayType(T.IntegerType())), T.StructField("outline", T.ArrayType(T.LongType()))]
-    return add_columns(sets, "held", rarest, added, keep=kept).select(*kept, "outline", F.explode("keys").alias("key"))
+    added = [
+        T.StructField("keys", T.ArrayType(T.IntegerType())), T.StructField("outline", T.ArrayType(T.LongType())), T.StructField("leading", T.IntegerType())
+    ]
+    keyed = add_columns(sets, "held", rarest, added, keep=kept).select(*kept, "outline", "leading", F.posexplode("keys").alias("place", "key"))
+    return keyed.withColumn("leads", F.col("place") < F.col("leading")).drop("place", "leading")
 
 
 def can_be_similar(x: Column, y: Column, similarity: float = SIMILARITY) -> Column:
@@ -182,7 +192,7 @@ def linked_texts(texts: DataFrame, banded: DataFrame) -> DataFrame:
     left = unsettled(members, roots)
     if left.isEmpty():
         return roots
-    further = materialize(across(rarest_shingles(left.join(sets, "copy")), "outline", can_be_similar), "further_pairs")
+    further = materialize(across(rarest_shingles(left.join(sets, "copy")), "outline", can_be_similar, "leads"), "further_pairs")
     links = similar_pairs(sets, further)
     return connected(roots.select(F.col("item").alias("a"), F.col("root").alias("b")).union(links))
 

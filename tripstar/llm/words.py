@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -14,6 +15,9 @@ _BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = _RANDOM.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.uint8(32)
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters, and the UTF-8 bytes that only such and rarer characters begin with.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED_BYTES = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -28,9 +32,21 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(max(n - 1, 0), _BASE)), dtype=np.uint64)[:n]
 
 
+def spaced(text: str) -> bytes:
+    """UTF-8 bytes of ``text``, with a space around each character of scripts that write no spaces, and one at the end."""
+    data = text.encode("utf-8", "surrogatepass")
+    if len(data.translate(None, _UNSPACED_BYTES)) < len(data):
+        data = _UNSPACED.sub(r" \g<0> ", text).encode("utf-8", "surrogatepass")
+    return data + b" "
+
+
 def word_hashes(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs of bytes above the space) and how many each text has."""
-    data = [t.encode("utf-8", "surrogatepass") + b" " for t in texts]
+    """Hashes of all words and how many each text has.
+
+    Words are runs of bytes above the space; in scripts without spaces between words, such as Chinese,
+    Japanese and Thai, every character is one.
+    """
+    data = [spaced(t) for t in texts]
     sizes = np.fromiter(map(len, data), np.int64, len(data))
     codes = np.frombuffer(b" " + b"".join(data), np.uint8)
     inside = codes > _SPACE
