@@ -144,3 +144,20 @@ def test_bloom_filter_loses_nothing(spark, blocks):
     wanted = spark.range(0, 300, 3).select(F.col("id").cast("string").alias("k"))
     passed = urls.in_filter(spark.range(300).select(F.col("id").cast("string").alias("k")), F.col("k"), wanted, blocks)
     assert wanted.join(passed, "k", "left_anti").count() == 0
+
+
+def test_columns_called_like_internal_ones_stay(spark):
+    names = ["_text", "_words", "_hashes", "_windows", "_lines", "_listed", "_host", "_key", "_hit"]
+    row = spark.createDataFrame([(1, "a b c", "https://a.example.net/x", *names)], ["doc_id", "text", "url", *names])
+    judged = quality.judge(row).first()
+    checked = urls.judge_urls(row, row.select("url")).first()
+    assert [judged[n] for n in names] == names == [checked[n] for n in names]
+    assert judged["n_words"] == 3 and checked["verdict"] == "block"
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, url string")
+    assert language.add_language(docs, language.learn_profiles(docs)).count() == 0
+    assert urls.judge_urls(docs, docs.select("url")).count() == 0
+    assert quality.judge(docs).count() == 0
+    assert personal_data.redact_documents(docs).count() == 0

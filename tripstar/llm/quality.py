@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.tables import read_corpus
+from tripstar.llm.tables import fresh_name, read_corpus
 from tripstar.session import materialize
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -91,35 +91,36 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [c for c in df.columns if c != text and c.lower() not in STATISTICS]
     white = F.lit(WHITE)
+    body, words_of, hashes_of, windows_of, lines_of = (fresh_name(df, n) for n in ("_text", "_words", "_hashes", "_windows", "_lines"))
     whole = F.coalesce(df[f"`{text}`"], F.lit(""))
     words = df.select(
         *(df[f"`{c}`"] for c in kept),
-        whole.alias("_text"),
-        F.filter(F.split(F.btrim(whole, white), r"[ \t-\r]+"), lambda w: w != "").alias("_words"),
+        whole.alias(body),
+        F.filter(F.split(F.btrim(whole, white), r"[ \t-\r]+"), lambda w: w != "").alias(words_of),
     )
-    hashed = words.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    hashes = F.col("_hashes")
+    hashed = words.withColumn(hashes_of, F.transform(words_of, lambda w: F.xxhash64(w)))
+    hashes = F.col(hashes_of)
     windows = F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))),
         lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW))),
     )
     cut = hashed.select(
         *(F.col(f"`{c}`") for c in kept),
-        "_text",
-        "_words",
-        windows.alias("_windows"),
-        F.filter(F.split("_text", "\n"), lambda x: F.btrim(x, white) != "").alias("_lines"),
+        body,
+        words_of,
+        windows.alias(windows_of),
+        F.filter(F.split(body, "\n"), lambda x: F.btrim(x, white) != "").alias(lines_of),
     )
     counts = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
-        "n_symbols": F.length("_text") - F.length(F.regexp_replace("_text", r"[#*$%&|<>]+", "")),
-        "n_lines": F.size("_lines"),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_words": F.size(words_of),
+        "word_chars": F.length(F.array_join(words_of, "")),
+        "n_symbols": F.length(body) - F.length(F.regexp_replace(body, r"[#*$%&|<>]+", "")),
+        "n_lines": F.size(lines_of),
+        "n_dup_lines": F.size(lines_of) - F.size(F.array_distinct(lines_of)),
         "n_repeat_words": F.when(
-            F.size(F.array_distinct("_windows")) < F.size("_windows"), repeated_words(F.col("_windows"))
+            F.size(F.array_distinct(windows_of)) < F.size(windows_of), repeated_words(F.col(windows_of))
         ).otherwise(0),
-        "n_upper": F.length("_text") - F.length(F.regexp_replace("_text", "[A-Z]+", "")),
+        "n_upper": F.length(body) - F.length(F.regexp_replace(body, "[A-Z]+", "")),
     }
     return cut.select(*(F.col(f"`{c}`") for c in kept), *(n.cast("long").alias(name) for name, n in counts.items()))
 

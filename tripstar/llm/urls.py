@@ -126,9 +126,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = RULE
     new = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c.lower() not in new]
     link = F.col(listed.columns[0])
-    blocked = listed.where(F.contains(link, F.lit("://"))).select(canonical_url(link).alias("_listed")).distinct()
-    fields = {n: fresh_name(pages, n) for n in ("_host", "_path", "_rule", "_key", "_hit")}
-    host, path, rule, key, hit = fields.values()
+    host, path, rule, key, hit, known = (fresh_name(pages, n) for n in ("_host", "_path", "_rule", "_key", "_hit", "_listed"))
+    blocked = listed.where(F.contains(link, F.lit("://"))).select(canonical_url(link).alias(known)).distinct()
     parsed = (
         pages.select(*(pages[f"`{c}`"] for c in kept), host_of(pages[f"`{url}`"]).alias(host), path_of(pages[f"`{url}`"]).alias(path))
         .withColumn(rule, rule_for(F.col(host), F.col(path), rules))
@@ -141,7 +140,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = RULE
         within = within & lane
     possible = parsed.join(bloom, within, "left_semi")
     others = parsed.join(bloom, within, "left_anti")
-    confirmed = possible.join(blocked.withColumn(hit, F.lit(True)), F.col(key) == F.col("_listed"), "left").drop("_listed")
+    confirmed = possible.join(blocked.withColumn(hit, F.lit(True)), F.col(key) == F.col(known), "left").drop(known)
     return confirmed.unionByName(others.withColumn(hit, F.lit(None).cast("boolean"))).select(
         *(F.col(f"`{c}`") for c in kept),
         F.col(host).alias("host"),
