@@ -1,7 +1,7 @@
 """From raw documents to packed training tokens, in five stages.
 
-Every stage takes what the one before it kept, and writes its result before the next one
-starts, so a stopped run can be looked at and resumed stage by stage.
+Every stage takes what the one before it kept, and its result is written before the next one
+starts, so no stage is computed twice and each result can be looked at.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from tripstar.session import run_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a known language; ``lang`` becomes the language found in the text."""
+    """Keep documents in a known language; ``lang`` becomes the language found in the text.
+
+    Texts that are null, empty or without letters have no language and go.
+    """
     found = language.add_language(docs, language.learn_profiles(docs))
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.MIN_SCORE))
     return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
@@ -38,8 +41,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts: doc_id, lang, source, n_tokens and the packed token ids."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.default_ranks())
+    """Encode the texts: doc_id, lang, source, n_tokens and the packed token ids (none for null and empty texts)."""
+    encoded = bpe.encode(docs, bpe.default_ranks(), keep=["doc_id", "lang", "source"])
     return encoded.select(
         "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
     )
