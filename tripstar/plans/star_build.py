@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tripstar.operators import rules
 from tripstar.operators.profile import SUMMARY_FEATURES, feature_describe, stack_rows
 from tripstar.operators.star import (
+    FACT_MEASURES,
     PAYMENT_KEYS,
     TIME_KEYS,
     Dimension,
@@ -73,14 +74,20 @@ def dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_dimension(kept, PAYMENT_KEYS, "payment_id").df
 
 
+def stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a star needs of the kept trips, written once: dimensions and fact read it without landing the lines again."""
+    columns = ("record_id", *TIME_KEYS, *PAYMENT_KEYS, *FACT_MEASURES)
+    return materialize(tp.feed_kept_trips(spark, data_dir).select(*columns), "star_trips")
+
+
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per kept trip with its time and payment keys and six measures."""
-    return build_star(tp.feed_kept_trips(spark, data_dir)).fact
+    return build_star(stored_trips(spark, data_dir)).fact
 
 
 def fact_trips_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with keys from 1 attached by inner lookups; no trip is lost."""
-    return build_star(tp.feed_kept_trips(spark, data_dir), base=1, how="inner").fact
+    return build_star(stored_trips(spark, data_dir), base=1, how="inner").fact
 
 
 def fact_trips_natural(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +109,10 @@ def dim_payment_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of dim_time, dim_payment and fact_trips built from kept trips."""
-    kept = tp.feed_kept_trips(spark, data_dir)
-    star = build_star(kept)
-    fact_rows = star.fact.count()
-    return _counts_frame(
-        spark,
-        {"dim_time": star.dim_time.rows, "dim_payment": star.dim_payment.rows, "fact_trips": fact_rows},
-    )
+    kept = stored_trips(spark, data_dir)
+    time, payment = star_dimensions(kept)
+    # Every trip finds one member of each dimension, so the fact has as many rows as there are trips.
+    return _counts_frame(spark, {"dim_time": time.rows, "dim_payment": payment.rows, "fact_trips": kept.count()})
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -160,7 +164,7 @@ def write_star(
 def load_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write dim_time, dim_payment and fact_trips (replacing them) and report counts read back."""
     target = target or f"{job_dir(spark, 'load_star', data_dir)}/star"
-    kept = tp.feed_kept_trips(spark, data_dir)
+    kept = stored_trips(spark, data_dir)
     dt, dp = star_dimensions(kept)
     return _counts_frame(spark, write_star(kept, dt, dp, target))
 
