@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -55,4 +56,15 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
     assert sorted((r.doc_id if r.doc_id is not None else -1, list(r.token_ids)) for r in rows) == expected
     assert [r.doc_id for r in rows] == sorted((i for i, _ in texts), key=lambda i: -1 if i is None else i)
     assert [r.start for r in rows] == np.cumsum([0, *(len(r.token_ids) for r in rows[:-1])]).tolist()
-    assert zlib.crc32(np.array(rows[0].token_ids, "<u4").tobytes()) >= 0
+
+
+def test_digests_of_a_table_equal_the_libraries(spark, sf0001):
+    docs = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    ids = [np.array([*library.encode(t, add_special_tokens=False).ids, token_files.END_ID], "<u4") for _, t in docs]
+    starts = np.cumsum([0, *(len(x) for x in ids[:-1])]).tolist()
+    expected = [(i, start, len(x), zlib.crc32(x.tobytes())) for (i, _), start, x in zip(docs, starts, ids)]
+    assert sorted(map(tuple, token_files.token_file_digests(spark, sf0001).collect())) == expected
+    expected = [(i, len(x) - 1, sha256(x[:-1].tobytes()).hexdigest(), sha256(t.encode()).hexdigest()) for (i, t), x in zip(docs, ids)]
+    assert sorted(map(tuple, bpe.encoding_digests(spark, sf0001).collect())) == expected
