@@ -11,8 +11,6 @@ These helpers give the same answers for tables of any size:
   partition's offset.
 * :func:`with_exclusive_running_max` and :func:`with_exclusive_running_sum` are the
   same scan with ``max`` and ``sum``.
-* :func:`number_rows` picks a single-task window when a table's checked size
-  allows it and the distributed numbering otherwise.
 """
 
 from __future__ import annotations
@@ -24,9 +22,6 @@ from pyspark.sql import functions as F
 
 from tripstar.session import materialize
 
-# Tables up to this many rows may be numbered in one task or broadcast.
-SMALL_TABLE_ROWS = 200_000
-
 _TAG = "_order_tag"
 _PART = "_order_part"
 _SPREAD = "_order_spread"
@@ -41,10 +36,10 @@ def _sorted_and_tagged(df: DataFrame, order: Sequence[Column], unique: bool = Fa
     which the written files are read back does not matter.  ``unique`` tells
     that no two rows tie in the order.
     """
-    # Without ties, a task that runs again puts every row where it was before.
-    # Otherwise a unique last sort key lets the range partitioner split a value
-    # shared by many rows (a hot key); ties are ordered arbitrarily.
-    spread = df.withColumn(_SPREAD, F.lit(0) if unique else F.monotonically_increasing_id())
+    # A task that runs again must put every row where it was before.  Rows that tie get a
+    # number as last sort key, stored with them first; it also lets the range partitioner
+    # split a value shared by many rows (a hot key).
+    spread = df if unique else materialize(df.withColumn(_SPREAD, F.monotonically_increasing_id()), "spread")
     full_order = [*order] if unique else [*order, F.col(_SPREAD).asc()]
     tagged = (
         spread.repartitionByRange(*full_order)
@@ -62,14 +57,14 @@ def _local_index(tag: Column) -> Column:
 
 
 def with_global_position(
-    df: DataFrame, order: Sequence[Column], position_col: str = "position"
+    df: DataFrame, order: Sequence[Column], position_col: str = "position", unique: bool = False
 ) -> DataFrame:
     """Add the 0-based position of every row in the given total order.
 
     Rows that tie in the order get distinct, consecutive positions in an
-    unspecified order among themselves.
+    unspecified order among themselves.  ``unique`` tells that there are none.
     """
-    tagged = _sorted_and_tagged(df, order)
+    tagged = _sorted_and_tagged(df, order, unique)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         _PART,
@@ -134,27 +129,3 @@ def with_exclusive_running_sum(
         .withColumn(out_col, F.col("_carry") + F.coalesce(inside, F.lit(0)))
         .drop(_TAG, _PART, "_carry")
     )
-
-
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column],
-    id_col: str,
-    base: int = 0,
-    rows: int | None = None,
-) -> DataFrame:
-    """Number rows ``base, base+1, ...`` in the given order, without gaps.
-
-    ``rows`` is the table's known size; when it is small the numbering is a
-    single-task window, otherwise it is the distributed position scan.
-    """
-    if rows is None:
-        rows = df.count()
-    if rows <= SMALL_TABLE_ROWS:
-        return df.withColumn(
-            id_col, (F.row_number().over(Window.orderBy(*order)) - 1 + base).cast("long")
-        )
-    positioned = with_global_position(df, order, "_position")
-    return positioned.withColumn(id_col, (F.col("_position") + base).cast("long")).drop(
-        "_position"
-    )

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.operators.ordering import SMALL_TABLE_ROWS, number_rows, with_exclusive_running_sum
+from tripstar.operators.ordering import with_exclusive_running_sum, with_global_position
 from tripstar.session import materialize as write_once
 
 TIME_KEYS = ("pickup_hour", "pickup_day_of_week", "is_weekend")
@@ -37,6 +37,8 @@ FACT_MEASURES = (
 )
 UNKNOWN_PAYMENT = "unknown"
 ORDER_COL = "record_id"
+#: A table is broadcast in a join only when it was counted at no more rows than this.
+BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -69,18 +71,18 @@ def number_members(
 ) -> Dimension:
     """Key members (``keys`` plus ``_first``) in first-seen order, ties by value, NULL first.
 
-    With ``materialize`` the member table is written once to the shared
-    folder so its count and numbering read the same rows; callers
-    whose members already come from a written table pass False.  The counted
-    size picks the numbering plan.
+    With ``materialize`` the members are written once to the shared folder before they
+    are sorted; callers whose members already come from a written table pass False.
     """
     keys = tuple(keys)
-    if materialize:
-        members = write_once(members, "dimension_members")
-    rows = members.count()
     order = [F.col("_first").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
-    numbered = number_rows(members, order, id_col, base, rows)
-    return Dimension(numbered.select(id_col, *keys), id_col, keys, rows)
+    if keys == TIME_KEYS:  # by nature few: at most one member for each hour of the week
+        placed = members.withColumn("_position", F.row_number().over(Window.orderBy(*order)) - 1)
+    else:
+        stored = write_once(members, "dimension_members") if materialize else members
+        placed = with_global_position(stored, order, "_position", unique=True)
+    numbered = write_once(placed.select((F.col("_position") + base).cast("long").alias(id_col), *keys), "dimension")
+    return Dimension(numbered, id_col, keys, numbered.count())
 
 
 def dense_dimension(
@@ -148,7 +150,7 @@ def attach_key(trips: DataFrame, dim: Dimension, how: str = "left") -> DataFrame
         lambda a, b: a & b,
         [trips[k].eqNullSafe(F.col(f"_dim_{k}")) for k in dim.keys],
     )
-    side = F.broadcast(renamed) if dim.rows <= SMALL_TABLE_ROWS else renamed
+    side = F.broadcast(renamed) if dim.rows <= BROADCAST_ROWS else renamed
     return trips.join(side, cond, how).drop(*[f"_dim_{k}" for k in dim.keys])
 
 

@@ -17,7 +17,7 @@ from tripstar.plans import trips as tp
 from tripstar.session import job_dir, materialize
 from tripstar.sinks.tables import write_table
 from tripstar.sources.csv import select_columns, write_csv_stage
-from tripstar.sources.landing import land_and_count, require_min_lines
+from tripstar.sources.landing import land_and_count, land_lines, require_min_lines
 from tripstar.sources.tables import read_table
 
 
@@ -366,9 +366,32 @@ def first_lines(landed: DataFrame, n: int = SOURCE_LIMIT_ROWS) -> DataFrame:
     return landed.orderBy(*order).limit(n)
 
 
-def source_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 5,000 landed lines in feed order, as the feed's request limit takes them."""
-    return first_lines(tp.landed_table(spark, data_dir, tp.CURRENT))
+def cut_off_id(lines: DataFrame, n: int) -> int | None:
+    """A ``record_id`` up to which ``lines`` hold at least ``n`` different ones, or their highest; None without any.
+
+    Only the beginning of the feed is counted: the range of ids grows until it holds enough.
+    """
+    lowest, highest = lines.agg(F.min("record_id"), F.max("record_id")).first()
+    if lowest is None:
+        return None
+    width = n
+    while lowest + width <= highest:
+        last = lowest + width - 1
+        if lines.where(F.col("record_id") <= last).agg(F.count_distinct("record_id")).first()[0] >= n:
+            return last
+        width *= 16
+    return highest
+
+
+def source_limit(spark: SparkSession, data_dir: str, n: int = SOURCE_LIMIT_ROWS) -> DataFrame:
+    """The first 5,000 landed lines in feed order, as the feed's request limit takes them.
+
+    Only lines up to a cut-off in the feed are landed and sorted; the scan skips the rest.
+    """
+    raw = read_table(spark, data_dir, tp.CURRENT)
+    last = cut_off_id(raw.where(F.col("overflow").isNull()), n)
+    early = F.col("record_id").isNull()
+    return first_lines(land_lines(raw.where(early if last is None else early | (F.col("record_id") <= last))), n)
 
 
 SOURCE_LIMIT_SQL = """

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.values import to_wallclock
-from tripstar.operators.ordering import SMALL_TABLE_ROWS, with_exclusive_running_max
+from tripstar.operators.ordering import with_exclusive_running_max
+from tripstar.operators.star import BROADCAST_ROWS
 from tripstar.plans import trips as tp
+from tripstar.session import materialize
 from tripstar.sources.tables import read_table
 
 
@@ -148,22 +150,20 @@ LATE_AFTER_HOURS = 1  # a line is late when its pickup is this much older than w
 def late_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page in feed order: lines, unparsed pickups and lines older than earlier pages allow.
 
-    The greatest pickup of all earlier pages comes from a distributed running
-    maximum over the page table; each line is then compared with its page's
-    threshold after a join on page_id (broadcast when the page count allows).
+    Pages and pickups of the landed lines are stored once.  The greatest pickup of all
+    earlier pages comes from a distributed running maximum over the page table; each line
+    is then compared with its page's threshold (broadcast when the page count allows).
     """
-    landed = tp.landed_table(spark, data_dir).select(
-        "page_id", to_wallclock(F.col("tpep_pickup_datetime")).alias("_pickup")
-    )
-    pages = landed.groupBy("page_id").agg(F.max("_pickup").alias("_page_max"))
+    pickup = to_wallclock(F.col("tpep_pickup_datetime")).alias("_pickup")
+    lines = materialize(tp.landed_table(spark, data_dir).select("page_id", pickup), "page_pickups")
+    pages = lines.groupBy("page_id").agg(F.max("_pickup").alias("_page_max"))
     prior = with_exclusive_running_max(pages, "page_id", "_page_max", "_prior_max")
     thresholds = prior.select(
         "page_id", (F.col("_prior_max") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")).alias("_limit")
     )
     n_pages = thresholds.count()
-    side = F.broadcast(thresholds) if n_pages <= SMALL_TABLE_ROWS else thresholds
-    marked = landed.join(side, "page_id", "left")
-    return marked.groupBy("page_id").agg(
+    side = F.broadcast(thresholds) if n_pages <= BROADCAST_ROWS else thresholds
+    return lines.join(side, "page_id", "left").groupBy("page_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_pickup").isNull()).alias("unparsed"),
         F.count_if(F.col("_pickup") < F.col("_limit")).alias("late_lines"),

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators import profile, rules
-from tripstar.operators.ordering import SMALL_TABLE_ROWS
+from tripstar.operators.star import BROADCAST_ROWS
 from tripstar.plans import trips as tp
+from tripstar.session import materialize
 from tripstar.sources.tables import read_table
 
 # --- profiles of kept trips ----------------------------------------------------
@@ -156,7 +157,7 @@ FROM kept GROUP BY is_weekend
 def zone_lookup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     """The zone table and whether its counted size allows broadcasting it."""
     zones = read_table(spark, data_dir, "taxi_zones").select("location_id", "borough", "zone_name")
-    return zones, zones.count() <= SMALL_TABLE_ROWS
+    return zones, zones.count() <= BROADCAST_ROWS
 
 
 def zone_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,8 +451,12 @@ UNION ALL SELECT 'trip_duration_minutes', b2 FROM coef
 
 
 def fare_model_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on even record_id kept trips; RMSE and MAE of the fit on odd ones."""
-    kept = tp.feed_kept_trips(spark, data_dir)
+    """Fit on even record_id kept trips; RMSE and MAE of the fit on odd ones.
+
+    The columns of the model are stored once: fit and errors read them without landing the lines again.
+    """
+    columns = ("record_id", "trip_distance", "trip_duration_minutes", "fare_amount")
+    kept = materialize(tp.feed_kept_trips(spark, data_dir).select(*columns), "fare_model_trips")
     even = F.pmod(F.col("record_id"), F.lit(2)) == 0
     train, test = kept.where(even), kept.where(~even)
     coef = fit_fare_model(train)

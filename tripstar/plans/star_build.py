@@ -173,11 +173,12 @@ def star_without_payment(kept: DataFrame, target: str) -> DataFrame:
     """Star over trips without a payment column: one unknown payment member, keys from 1.
 
     Writes dim_time, the single-row dim_payment (1, 'unknown') and the fact,
-    and returns the fact as written.
+    and returns the fact as written.  What the star needs of ``kept`` is stored once first.
     """
     if "payment_type" in kept.columns:
         raise ValueError("trips carry a payment_type column; use the regular star")
     spark = kept.sparkSession
+    kept = materialize(kept.select("record_id", *TIME_KEYS, *FACT_MEASURES), "star_trips")
     dt = dense_dimension(kept, TIME_KEYS, "time_id", base=1)
     write_star(kept, dt, unknown_payment_dimension(spark), target)
     return spark.read.parquet(f"{target}/fact_trips")

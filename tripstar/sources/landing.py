@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,25 +77,17 @@ def land_and_count(
 ) -> tuple[DataFrame, LandingCounts]:
     """Land raw lines once, count what landing removed, and keep the result.
 
-    One job scans the raw lines (counting them and their long lines with an
-    observation on the way) and lands them; the landed rows are persisted so
-    the gate's count and the following write share that shuffle.  A lost
+    The raw lines are counted from the overflow column alone.  The landed rows are
+    persisted so the gate's count and the following write share one shuffle.  A lost
     executor recomputes its blocks from lineage, which gives the same rows.
     """
-    seen = Observation("raw_lines")
-    observed = raw.observe(
-        seen,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count(F.col(overflow_col)).alias("long_lines"),
-    )
-    landed = land_lines(observed, overflow_col).persist(StorageLevel.MEMORY_AND_DISK)
+    read = raw.agg(F.count(F.lit(1)).alias("lines"), F.count(overflow_col).alias("long_lines")).first()
+    landed = land_lines(raw, overflow_col).persist(StorageLevel.MEMORY_AND_DISK)
     n_landed = landed.count()
-    totals = seen.get
-    short_rows = totals["lines_read"] - totals["long_lines"]
     counts = LandingCounts(
-        lines_read=totals["lines_read"],
-        long_lines_skipped=totals["long_lines"],
-        repeat_landings_removed=short_rows - n_landed,
+        lines_read=read["lines"],
+        long_lines_skipped=read["long_lines"],
+        repeat_landings_removed=read["lines"] - read["long_lines"] - n_landed,
         lines_landed=n_landed,
         min_lines=min_lines,
     )
