@@ -172,3 +172,13 @@ def test_pages_of_one_template_are_not_all_paired(spark, monkeypatch):
     classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert classes == {i: i for i in range(600)} | {600: 5, 601: 5}
     assert sum(pairs) < 20 * len(pages)
+
+
+def test_mixing_by_given_token_counts(spark):
+    # Made-up texts of one length; only the given counts tell the sources apart.
+    rows = [(i, f"text {i:04}", "en", "ab"[i % 2], None if i < 2 else 10 if i % 2 else 30) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, counted int")
+    mixed = mixing.mix(docs, mixing.document_levels(), budget=2000, tokens=F.col("counted")).collect()
+    taken = {s: sum(r.counted * r.copies for r in mixed if r.source == s) for s in "ab"}
+    assert 970 < taken["a"] <= 1000 and 990 <= taken["b"] <= 1000
+    assert all(r.doc_id >= 2 for r in mixed)

@@ -93,16 +93,20 @@ def mix(
     doc_id: str = "doc_id",
     max_epochs: int = MAX_EPOCHS,
     seed: int = SEED,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """The chosen documents with ``copies``: in how many epochs each is used (at least 1).
 
     ``levels`` names the levels of the tree, from the root, with the expression of each;
-    a null value counts as ``unknown``.  Documents without tokens are never chosen.
+    a null value counts as ``unknown``.  ``tokens`` counts a document's tokens, null as
+    none; without it they are estimated from the text.  Documents without tokens are never
+    chosen.
     Equal rows are chosen together.  An input column ``copies`` is replaced; all others
     stay.
     """
     names = list(levels)
-    size, mark = estimated_tokens(F.col(f"`{text}`")), F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
+    size = estimated_tokens(F.col(f"`{text}`")) if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long")
+    mark = F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
     keys = [F.coalesce(value, F.lit("unknown")).alias(name) for name, value in levels.items()]
     items = materialize(df.select(*keys, size.alias("tokens"), mark.alias("mark")).where("tokens > 0"), "mix_items")
 
