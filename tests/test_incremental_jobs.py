@@ -83,3 +83,24 @@ def test_only_touched_dates_are_rewritten(spark, scratch):
     assert rows() == expected and files("2019-01-03") == untouched
     store.add(late)
     assert rows() == expected
+
+
+def test_several_runs_enter_the_date_store_at_once(spark, scratch):
+    store = inc.DateStore(spark, scratch + "/days")
+    day = lambda rows: made_up_trips(spark, [(r, 7, 1, 1.0, d) for r, d, _ in rows]).join(
+        spark.createDataFrame([(r, run) for r, _, run in rows], "record_id long, run_id long"), "record_id"
+    )
+    rows = lambda: sorted((str(r.pickup_date), r.run_id or -1, r.record_id) for r in store.table().collect())
+    store.add(day([(1, "2019-01-02", 1)]))
+    late = day([(2, "2019-01-02", 2), (3, "2019-01-02", None), (4, "2019-01-03", 3)])
+    for _ in range(2):
+        store.add(late)
+        assert rows() == [("2019-01-02", -1, 3), ("2019-01-02", 1, 1), ("2019-01-02", 2, 2), ("2019-01-03", 3, 4)]
+
+
+def test_loads_grow_with_the_logarithm_of_the_runs():
+    runs = [*range(1, 700), None]
+    groups = inc.groups_in_order(runs)
+    assert [run for group in groups for run in group] == runs
+    assert len(groups) == 6 and groups[0] == [1]
+    assert inc.groups_in_order([8, 9], loaded=7) == [[8, 9]] and inc.groups_in_order([]) == []

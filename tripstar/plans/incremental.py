@@ -1,7 +1,8 @@
 """Loading kept trips landing run by landing run, into a star schema or a store by date.
 
-A batch holds the trips of the pages that one landing run delivered first.  Every
-batch gets a folder of its own in each table, so a batch that was stopped half-way is
+A batch holds the trips of the pages that one landing run delivered first.  Batches that
+wait are loaded in groups, with the same keys and rows as one after the other.  Every
+load gets a folder of its own in each table, so a load that was stopped half-way is
 written again in full and never leaves a second copy.  A ledger lists the batches that are
 complete; readers see only those, and a batch that stands there is not loaded again.
 Keys and rows of earlier batches are read but never written.
@@ -25,13 +26,15 @@ from tripstar.operators.star import (
     number_members,
 )
 from tripstar.plans import trips as tp
-from tripstar.session import materialize, run_dir
+from tripstar.session import run_dir
 from tripstar.sinks.tables import write_table
 from tripstar.sources.landing import land_and_count, require_min_lines
 from tripstar.sources.tables import read_table
 
 DIMENSIONS = {"dim_time": (TIME_KEYS, "time_id"), "dim_payment": (PAYMENT_KEYS, "payment_id")}
 FACT_COLUMNS = ("run_id", "time_id", "payment_id", *FACT_MEASURES)
+#: A group of waiting batches has at most so many times the batches that were loaded before it.
+GROUP_GROWTH = 4
 
 
 def page_runs(fetches: DataFrame) -> DataFrame:
@@ -50,7 +53,8 @@ def trips_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
         runs = page_runs(read_table(spark, data_dir, "feed_fetches"))
         trips = tp.kept_trips(landed).join(runs, "page_id", "left")
         path = run_dir(spark, "trips_by_run")
-        write_table(trips.withColumn("batch", F.col("run_id")), path, partition_by=["batch"])
+        # Few files for each run, however many runs and tasks there are.
+        write_table(trips.withColumn("batch", F.col("run_id")).hint("rebalance", "batch"), path, partition_by=["batch"])
     finally:
         landed.unpersist()
     return spark.read.parquet(path)
@@ -62,9 +66,24 @@ def batches_in_order(trips: DataFrame) -> list[int | None]:
     return sorted(found, key=lambda run: (run is None, run or 0))
 
 
-def of_run(trips: DataFrame, run_id: int | None) -> DataFrame:
-    """The trips of one batch; only its files are read."""
-    return trips.where(F.col("batch").eqNullSafe(F.lit(run_id)) if run_id is not None else F.col("batch").isNull())
+def groups_in_order(runs: Sequence[int | None], loaded: int = 0) -> list[list[int | None]]:
+    """Cut the waiting ``runs`` into groups to load together, given how many were ``loaded`` before.
+
+    Groups grow with what is there already.  So their number grows with the logarithm of the runs, what is
+    stored is rewritten only a few times, and a job that stops loses only its last group.
+    """
+    groups, runs = [], list(runs)
+    while runs:
+        size = max(1, GROUP_GROWTH * loaded)
+        groups.append(runs[:size])
+        runs, loaded = runs[size:], loaded + size
+    return groups
+
+
+def of_runs(trips: DataFrame, runs: Sequence[int | None], column: str = "batch") -> DataFrame:
+    """The trips of some batches; of trips stored by run only their files are read."""
+    wanted = F.col(column).isin([run for run in runs if run is not None])
+    return trips.where(wanted | F.col(column).isNull() if None in runs else wanted)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -131,7 +150,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str, target: str | None
     """
     trips, store = trips_by_run(spark, data_dir), StarStore(spark, target or run_dir(spark, "incremental_star"))
     for run_id in batches_in_order(trips):
-        store.load(of_run(trips, run_id), run_id)
+        store.load(of_runs(trips, [run_id]), run_id)
     fact = store.table("fact_trips")
     if fact is None:  # no trip was kept
         return trips.withColumns({"time_id": F.lit(0).cast("long"), "payment_id": F.lit(0).cast("long")}).select(*FACT_COLUMNS)
@@ -149,32 +168,33 @@ class DateStore:
         return _read_or_none(self.spark, self.target)
 
     def add(self, trips: DataFrame) -> None:
-        """Add a batch of trips, all with one ``run_id``, and rewrite only the dates it has trips for.
+        """Add the trips of one or more runs (column ``run_id``), and rewrite only the dates they have trips for.
 
-        Trips that a date holds from the same run already are replaced, so adding a batch again changes
-        nothing.  The touched dates are put together elsewhere first: a run that stops before the last
+        Trips that a date holds from the same runs already are replaced, so adding a batch again changes
+        nothing.  The touched dates are written beside the store first: a run that stops before the last
         step leaves the store as it was.
         """
         fresh, stored = trips.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")), self.table()
         if stored is not None:
-            run = trips.select(F.col("run_id").alias("_run")).limit(1)
+            runs = F.broadcast(trips.select(F.col("run_id").alias("_run")).distinct())  # one row for each landing run
             dates = fresh.select("pickup_date").distinct()
-            touched = stored.join(dates, "pickup_date", "left_semi").join(F.broadcast(run), F.col("run_id").eqNullSafe(F.col("_run")), "left_anti")
+            touched = stored.join(dates, "pickup_date", "left_semi").join(runs, F.col("run_id").eqNullSafe(F.col("_run")), "left_anti")
             fresh = fresh.unionByName(touched)
-        rows = materialize(fresh, "touched_dates").repartition("pickup_date", F.pmod(F.xxhash64("record_id"), F.lit(8)))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = fresh.hint("rebalance", "pickup_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("pickup_date").parquet(self.target)
 
 
 def trip_store_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring the kept trips run by run into a store by pickup date; what each date holds and how late it came.
+    """Bring the kept trips in the order of their runs into a store by pickup date; what each date holds and how late it came.
 
     One row a date: trips, summed fares, batches with trips of the date, trips that came after the first of
     those batches, and the run of the last one.
     """
     trips, store = trips_by_run(spark, data_dir), DateStore(spark, target or run_dir(spark, "trip_store"))
-    for run_id in batches_in_order(trips):
-        store.add(of_run(trips, run_id).drop("batch"))
+    stored = store.table()
+    held = stored.select("run_id").distinct().count() if stored else 0
+    for runs in groups_in_order(batches_in_order(trips), held):
+        store.add(of_runs(trips, runs).drop("batch"))
     stored = store.table()
     if stored is None:
         stored = trips.drop("batch").withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
