@@ -104,3 +104,18 @@ def test_loads_grow_with_the_logarithm_of_the_runs():
     assert [run for group in groups for run in group] == runs
     assert len(groups) == 6 and groups[0] == [1]
     assert inc.groups_in_order([8, 9], loaded=7) == [[8, 9]] and inc.groups_in_order([]) == []
+
+
+def test_runs_loaded_together_get_the_keys_of_single_loads(spark, scratch):
+    rows = {3: [(9, 7, 2, 1.0), (8, 6, 2, 2.0)], 5: [(1, 5, None, 3.0), (2, 7, 1, 4.0)], None: [(0, 4, 3, 5.0), (0, 6, 1, 6.0)]}
+    batches = {run: made_up_trips(spark, [(*r, "2019-01-02") for r in of]) for run, of in rows.items()}
+    one, all_ = inc.StarStore(spark, scratch + "/one"), inc.StarStore(spark, scratch + "/all")
+    for run, trips in batches.items():
+        one.load(trips, run)
+    tagged = [trips.withColumn("run_id", F.lit(run).cast("long")) for run, trips in batches.items()]
+    together = tagged[0].union(tagged[1]).union(tagged[2])
+    assert all_.load_runs(together, [3, 5, None]) == [3, 5, None]
+    assert all_.load_runs(together, [3, 5, None]) == []
+    for name in ("dim_time", "dim_payment", "fact_trips"):
+        found, expected = (sorted(map(str, store.table(name).collect())) for store in (all_, one))
+        assert found == expected

@@ -155,15 +155,15 @@ def attach_key(trips: DataFrame, dim: Dimension, how: str = "left") -> DataFrame
 
 
 def fact_table(
-    trips: DataFrame, dim_time: Dimension, dim_payment: Dimension, how: str = "left"
+    trips: DataFrame, dim_time: Dimension, dim_payment: Dimension, how: str = "left", carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per kept trip: time key, payment key and the six measures."""
+    """One row per kept trip: time key, payment key and the six measures, then the columns of ``carry``."""
     keyed = attach_key(trips, dim_time, how)
     if "payment_type" in trips.columns:
         keyed = attach_key(keyed, dim_payment, how)
     else:
         keyed = keyed.withColumn(dim_payment.id_col, F.lit(1).cast("long"))
-    return keyed.select(dim_time.id_col, dim_payment.id_col, *FACT_MEASURES)
+    return keyed.select(dim_time.id_col, dim_payment.id_col, *FACT_MEASURES, *carry)
 
 
 def natural_fact(trips: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class StarStore:
-    """A star schema under ``target`` that grows batch by batch."""
+    """A star schema under ``target`` that grows by batches."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark, self.target = spark, target.rstrip("/")
@@ -104,7 +104,8 @@ class StarStore:
     def loaded(self) -> list[tuple[int, int | None]]:
         """(load number, run) of the complete batches, in order of loading."""
         ledger = _read_or_none(self.spark, f"{self.target}/loads")
-        return sorted((r["load"], r["run_id"]) for r in ledger.collect()) if ledger else []
+        rows = [(r["load"], r["run_id"]) for r in ledger.collect()] if ledger else []
+        return sorted(rows, key=lambda row: (row[0], row[1] is None, row[1] or 0))
 
     def table(self, name: str) -> DataFrame | None:
         """A table's rows from complete batches; None before the first load."""
@@ -115,7 +116,9 @@ class StarStore:
     def _add_members(self, name: str, trips: DataFrame, load: int) -> Dimension:
         """Write the members that a dimension lacks, numbered on from its highest key; the whole dimension."""
         keys, id_col = DIMENSIONS[name]
-        known, members, base = self.table(name), first_seen_members(trips, keys), 0
+        seen = F.struct(F.col("run_id").isNull().alias("no_run"), "run_id", "record_id")  # trips without a run come last
+        members = first_seen_members(trips.withColumn("_seen", seen), keys, "_seen")
+        known, base = self.table(name), 0
         if known is not None:
             base = (known.agg(F.max(id_col)).first()[0] or 0) + 1
             same = [members[k].eqNullSafe(known[k]) for k in keys]
@@ -126,31 +129,37 @@ class StarStore:
         return Dimension(new if known is None else known.select(new.columns).union(new), id_col, keys, base + fresh.rows)
 
     def load(self, trips: DataFrame, run_id: int | None) -> bool:
-        """Append a batch of trips; False, with nothing changed, when the run was loaded before.
+        """Append a batch of trips; False, with nothing changed, when the run was loaded before."""
+        return bool(self.load_runs(trips.withColumn("run_id", F.lit(run_id).cast("long")), [run_id]))
 
-        New members are numbered in the order of their first trip in the batch.
+    def load_runs(self, trips: DataFrame, runs: Sequence[int | None]) -> list[int | None]:
+        """Append the batches ``runs`` of ``trips`` (column ``run_id``) that were not loaded before; those appended.
+
+        New members are numbered in the order of their first trip: by run, trips without a run last, and by
+        record_id within a run.  So the keys are those that the batches get one after the other.
         """
         loads = self.loaded()
-        if run_id in (run for _, run in loads):
-            return False
-        number = len(loads)
+        waiting = [run for run in runs if run not in {known for _, known in loads}]
+        if not waiting:
+            return []
+        trips, number = of_runs(trips, waiting, "run_id"), max((load for load, _ in loads), default=-1) + 1
         dims = [self._add_members(name, trips, number) for name in DIMENSIONS]
-        fact = fact_table(trips, *dims).withColumn("run_id", F.lit(run_id).cast("long")).select(*FACT_COLUMNS)
-        write_table(fact, f"{self.target}/fact_trips/load={number}")
-        done = self.spark.createDataFrame([(number, run_id)], "load int, run_id long")
-        done.coalesce(1).write.mode("append").parquet(f"{self.target}/loads")  # from now on the batch counts
-        return True
+        write_table(fact_table(trips, *dims, "left", ["run_id"]).select(*FACT_COLUMNS), f"{self.target}/fact_trips/load={number}")
+        done = self.spark.createDataFrame([(number, run) for run in waiting], "load int, run_id long")
+        done.coalesce(1).write.mode("append").parquet(f"{self.target}/loads")  # from now on the batches count
+        return waiting
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the kept trips into a star schema run by run; the fact with the run of each trip.
+    """Load the kept trips into a star schema in the order of their runs; the fact with the run of each trip.
 
     With ``target`` the star that is there grows by the runs it lacks, and all keys given
     before stay; without it a new one is begun.
     """
     trips, store = trips_by_run(spark, data_dir), StarStore(spark, target or run_dir(spark, "incremental_star"))
-    for run_id in batches_in_order(trips):
-        store.load(of_runs(trips, [run_id]), run_id)
+    known = {run for _, run in store.loaded()}
+    for runs in groups_in_order([run for run in batches_in_order(trips) if run not in known], len(known)):
+        store.load_runs(of_runs(trips, runs), runs)
     fact = store.table("fact_trips")
     if fact is None:  # no trip was kept
         return trips.withColumns({"time_id": F.lit(0).cast("long"), "payment_id": F.lit(0).cast("long")}).select(*FACT_COLUMNS)
