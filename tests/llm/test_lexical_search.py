@@ -4,8 +4,11 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tripstar.llm import lexical_search
 from tripstar.llm.terms import term_hashes
@@ -83,3 +86,12 @@ def test_benchmark_hits(spark, sf0001):
     rows = [spark.read.parquet(f"{sf0001}/{t}.parquet").select(c, "text").collect() for t, c in (("documents", "doc_id"), ("benchmark", "item_id"))]
     docs, items = ([tuple(r) for r in table] for table in rows)
     assert sorted(map(tuple, lexical_search.benchmark_hits(spark, sf0001).collect()), key=str) == ranked(docs, items, 10)
+
+
+def test_every_large_shard_may_close_a_row_group(spark, scratch, monkeypatch):
+    text = " ".join(map(str, range(600_000)))  # fills a shard
+    docs = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long").coalesce(1).withColumn("text", F.lit(text))
+    monkeypatch.setitem(lexical_search.INDEX_OPTIONS, "parquet.block.size", str(1 << 20))
+    lexical_search.write_index(docs, scratch + "/index")
+    files = [pq.ParquetFile(path).metadata for path in Path(scratch, "index").glob("*.parquet")]
+    assert sum(f.num_rows for f in files) == sum(f.num_row_groups for f in files) == 3

@@ -32,6 +32,15 @@ from tripstar.session import run_dir
 
 #: Characters of text in a shard of the index.
 SHARD_CHARS = 4_000_000
+#: Shards have megabytes each, so the writer looks at its buffers after every one, not after a hundred, and
+#: closes row groups early; a reader holds one row group at a time.
+INDEX_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.block.size.row.check.min": "1",
+    "parquet.block.size.row.check.max": "1",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 #: Queries that are answered in one pass over the index.
 QUERY_BLOCK = 1_000
 #: Share of a document's length in its score, in percent, and the saturation of repeated terms.
@@ -79,7 +88,7 @@ def write_index(docs: DataFrame, path: str, text: str = "text", doc_id: str = "d
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    rows.where("doc_id is not null").mapInArrow(index, INDEX_SCHEMA).write.parquet(path)
+    rows.where("doc_id is not null").mapInArrow(index, INDEX_SCHEMA).write.options(**INDEX_OPTIONS).parquet(path)
 
 
 @dataclass
