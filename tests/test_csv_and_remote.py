@@ -328,3 +328,14 @@ def test_remote_ingestion_fails_before_it_replaces_lines(spark, tmp_path):
     with pytest.raises(Exception, match="failed 3 times"):
         ingest_remote_pages(served(tmp_path, spark, [["1,1"]]), target, FARES, opener=refused)
     assert spark.read.parquet(target).count() == 1000
+
+
+def test_a_large_page_is_parsed_in_parts():
+    from tripstar.sources.remote import BATCH_LINES, page_batches
+
+    lines = 2 * BATCH_LINES + 1
+    body = "\n".join(["a,b", *(f"{i},é" for i in range(lines))]).encode()
+    batches = list(page_batches(body, ["b", "a"]))
+    assert [b.num_rows for b in batches] == [BATCH_LINES, BATCH_LINES, 1]
+    assert [a for b in batches for a in b.column(1).to_pylist()] == [str(i) for i in range(lines)]
+    assert list(page_batches(b"", ["a"])) == []

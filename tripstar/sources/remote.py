@@ -24,6 +24,7 @@ import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -37,6 +38,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 8192  # download chunk size
+BATCH_LINES = 2_000  # lines of a page that are parsed and handed on together
 DEFAULT_ATTEMPTS = 3
 DEFAULT_TIMEOUT_SECONDS = 60.0
 PAGE_COL = "_page_index"
@@ -92,7 +94,7 @@ def parse_page(body: bytes, columns: Sequence[str]) -> Iterator[tuple]:
     unless ``columns`` has an ``overflow`` column the header lacks: then the
     surplus fields, joined by commas, go there (so landing can count them).
     """
-    reader = csv.reader(io.StringIO(body.decode("utf-8"), newline=""))
+    reader = csv.reader(io.TextIOWrapper(io.BytesIO(body), "utf-8", newline=""))
     header = next(reader, None)
     if header is None:
         return
@@ -116,6 +118,14 @@ def parse_page(body: bytes, columns: Sequence[str]) -> Iterator[tuple]:
         ) + (line_no,)
 
 
+def page_batches(body: bytes, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of one CSV page as :func:`parse_page` gives them, some thousand at a time."""
+    rows = parse_page(body, columns)
+    while part := list(islice(rows, BATCH_LINES)):
+        fields = list(zip(*part))[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in fields], names=list(columns))
+
+
 class _Page(InputPartition):
     def __init__(self, index: int, url: str):
         super().__init__(index)
@@ -230,18 +240,16 @@ def fetch_pages(
 ) -> DataFrame:
     """Fetch the CSV pages whose URLs stand in the column ``url`` of ``addresses``, spread over the executors.
 
-    The addresses never come to the driver, and a task fetches one page at a time.  Fields are typed by ``schema``;
+    The addresses never come to the driver.  A task holds one page at a time, and parses some thousand of its lines
+    at once after the page was downloaded completely.  Fields are typed by ``schema``;
     surplus fields go to its column ``overflow``.  A page that keeps failing fails the job.
     """
     names = schema.fieldNames()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for url in batch.column(0).to_pylist():
-                body = fetch_with_retries(url, attempts, timeout, retry_on, opener)
-                rows = list(parse_page(body, names))
-                columns = list(zip(*rows))[:-1] if rows else [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=names)
+            for url in batch.column(0):
+                yield from page_batches(fetch_with_retries(url.as_py(), attempts, timeout, retry_on, opener), names)
 
     spread = addresses.select("url").where("url is not null").repartition(F.xxhash64("url"))
     raw = spread.mapInArrow(fetch, T.StructType([T.StructField(n, T.StringType()) for n in names]))
