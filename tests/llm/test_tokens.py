@@ -12,7 +12,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tripstar.llm import bpe, token_files
-from tripstar.llm.pieces import SPLIT_PATTERN
+from tripstar.llm.pieces import SPLIT_PATTERN, WHITE
+from tripstar.llm.word_table import WordTable
 
 ODD = [
     None, "", " ", "  a", "a  b ", "a\n b", "it's  'll 'S don't", "aaaa" * 300, "日本語 テキスト 😀😀", "x　 y",
@@ -44,6 +45,31 @@ def test_encode_keeps_other_columns_and_takes_empty_tables(spark):
     assert bpe.decode(encoded.limit(0), bpe.default_ranks()).count() == 0
 
 
+def test_word_table_gives_the_ids_of_the_library_and_encodes_a_word_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    rng = random.Random(2)
+    signs = [*" \n  ab'sé,1à日😀", *WHITE]
+    texts = ODD + ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(4000)]
+    texts += ["".join(rng.choices("ab cd.\n", k=300)) for _ in range(100)] + ["a,1 " * 9, "日本。x" * 5000]
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    seen = []
+
+    def encode(words):
+        seen.extend(words.to_pylist())
+        return token_files._encoder(path)._encode(words)
+
+    for size in (1 << 30, 1000):  # with all words remembered, and with hardly any
+        table = WordTable(encode, size)
+        for begin in (0, 7, 2000, 0):
+            part = pa.array(texts, pa.string()).slice(begin, 2500)
+            ids, ends = table.encode_column(part)
+            assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == expected[begin : begin + 2500]
+        assert (len(seen) == len(set(seen))) == (size > 1000)
+    assert [x.tolist() for x in table.encode_column(pa.array([], pa.string()))] == [[], [0]]
+
+
 def test_token_files_hold_all_documents_in_order(spark, tmp_path):
     texts = list(enumerate(ODD)) + [(None, "no id"), (3, "again 3")]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
